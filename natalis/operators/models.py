@@ -165,7 +165,7 @@ def fit(name: str, train: DataFrame, settings: ModelSettings, key: Sequence[str]
                                 featureSubsetStrategy=str(s.wide_feature_fraction),
                                 weightCol="w_ratio", maxBins=s.max_bins, seed=s.seed)
         if validation:
-            gbt = gbt.setValidationIndicatorCol(validation).setValidationTol(0.0)
+            gbt = gbt.setParams(validationIndicatorCol=validation, validationTol=0.0)
         return FittedModel(name, [gbt.fit(w)])
     raise ValueError(f"unknown model {name!r}; expected one of {MODEL_NAMES}")
 

@@ -297,7 +297,9 @@ def feature_columns(table: DataFrame) -> list[str]:
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master table imputed, encoded, labelled, leak-free, deduped and split 70/30."""
-    table, _ = training_table_from_master(master_table(spark, data_dir))
+    ensure_checkpoint_dir(spark)
+    # The preparation fits several statistics over the master table: store it once.
+    table, _ = training_table_from_master(master_table(spark, data_dir).checkpoint())
     return table
 
 
