@@ -72,7 +72,9 @@ def adaptive_fills(df: DataFrame, columns: Sequence[str] | None = None,
     stats = counts.groupBy("column_name").agg(
         F.count("value").alias("k"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("imputed_cells"),
-        F.max_by("value", F.struct(F.col("n"), -F.col("value"))).alias("mode"))
+        # Rows with a null ordering are skipped by max_by, so nulls never become the mode.
+        F.max_by("value", F.when(F.col("value").isNotNull(),
+                                 F.struct(F.col("n"), -F.col("value")))).alias("mode"))
     med = weighted_median(nonnull)
     is_text = F.col("column_name").isin(*text) if text else F.lit(False)
     out = stats.join(med, "column_name", "left")

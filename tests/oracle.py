@@ -51,3 +51,9 @@ def assert_same(spark_df, sql: str, data_dir: str, tol: float = 1e-6) -> None:
                 assert abs(float(x) - float(y)) <= tol * max(1.0, abs(float(y))), (ra, rb)
             else:
                 assert x == y, (ra, rb)
+
+
+def same_rows(a, b) -> bool:
+    """Multiset equality of two DataFrames' rows (nulls allowed, order ignored)."""
+    from collections import Counter
+    return Counter(tuple(r) for r in a.collect()) == Counter(tuple(r) for r in b.collect())
