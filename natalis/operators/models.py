@@ -110,7 +110,7 @@ class FittedModel:
             return [float(sum(v[i] for v in vals) / len(vals)) for i in range(len(vals[0]))]
         m = self.stages[0]
         if isinstance(m, LogisticRegressionModel):
-            coef = [abs(c) for c in m.coefficients.toArray()]
+            coef = [abs(float(c)) for c in m.coefficients.toArray()]
             total = sum(coef)
             return [c / total if total else 0.0 for c in coef]
         return [float(v) for v in m.featureImportances.toArray()]
