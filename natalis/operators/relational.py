@@ -26,6 +26,23 @@ def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return out
 
 
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def join_small(left: DataFrame, right: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
+    """Join with ``right`` broadcast only when it is proven to hold at most ``max_rows`` rows.
+
+    ``rows`` is the known row count; without it the side is counted, reading no more
+    than ``max_rows + 1`` of its rows. Past the bound the join is a shuffle join, which
+    adaptive execution may still turn into a broadcast when the measured size allows.
+    """
+    if rows is None:
+        rows = right.limit(max_rows + 1).count()
+    side = F.broadcast(right) if rows <= max_rows else right
+    return left.join(side, on, how)
+
+
 def outer_merge_all(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Full outer joins folded over the frames that loaded; keys are merged."""
     frames = [f for f in frames if f is not None]

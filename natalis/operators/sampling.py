@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalis.operators.ranking import rank_by_hash, seeded_hash
+from natalis.operators.relational import join_small
 
 
 class SplitError(ValueError):
@@ -53,8 +54,8 @@ def stratified_split(df: DataFrame, strata: Sequence[str], key: Sequence[str],
         raise SplitError("a stratum has a single row; it cannot be split")
     quotas = stratum_quotas(sizes, strata, test_size)
     ranked = rank_by_hash(df.withColumn("_h", seeded_hash(seed, *key)), strata, "_h", key, out="_r")
-    # One row per stratum: a proven small side.
-    j = ranked.join(F.broadcast(quotas.select(*strata, "quota")), strata)
+    # One row per stratum: broadcast when the stratum count is within the bound.
+    j = join_small(ranked, quotas.select(*strata, "quota"), strata)
     return (j.withColumn(out, F.when(F.col("_r") <= F.col("quota"), "test").otherwise("train"))
             .drop("_h", "_r", "quota"))
 

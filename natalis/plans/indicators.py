@@ -1,8 +1,8 @@
 """Indicator, profiling and data-quality jobs over the survey tables.
 
 Rates are computed with grouped aggregations (partial aggregation map-side),
-province attributes come from the fixed-size province dimension, which is
-broadcast, and household attributes come from one resolved row per household
+province attributes come from the province dimension, broadcast once its row
+count is checked, and household attributes come from one resolved row per household
 and wave.
 """
 
@@ -17,6 +17,7 @@ from natalis.operators.dedupe import content_dedupe, latest_version
 from natalis.operators.profile import column_profile as profile_columns
 from natalis.operators.profile import adaptive_fills
 from natalis.operators.encode import text_encodings
+from natalis.operators.relational import join_small
 from natalis.plans.frames import births_with_sex
 from natalis.plans.modules import SOCIAL_PROGRAMS, build_social_programs
 from natalis.sources.tables import read_table
@@ -177,8 +178,8 @@ def low_weight_by_province_year(spark: SparkSession, data_dir: str) -> DataFrame
          .select(F.col("hhid").alias("id_hogar"), "anio",
                  province_code("ubigeo").alias("ubigeo_prov"), "latitudy", "longitudx"))
     p = provinces(spark, data_dir).select(F.col("inei").alias("ubigeo_prov"), "latitude", "longitude")
-    # The province dimension is fixed-size, so broadcasting it is safe at any scale.
-    j = b.join(h, ["id_hogar", "anio"]).join(F.broadcast(p), "ubigeo_prov")
+    # One row per province: broadcast once its row count is checked.
+    j = join_small(b.join(h, ["id_hogar", "anio"]), p, "ubigeo_prov")
     dist = great_circle_km("latitudy", "longitudx", "latitude", "longitude")
     return j.groupBy("ubigeo_prov", "anio").agg(
         F.count(F.lit(1)).alias("births"), F.avg("low").alias("low_weight_rate"),

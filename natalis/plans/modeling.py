@@ -30,6 +30,7 @@ from natalis.operators import models as mdl
 from natalis.operators.dedupe import content_dedupe
 from natalis.operators.encode import text_encodings
 from natalis.operators.profile import adaptive_fills
+from natalis.operators.relational import join_small
 from natalis.operators.sampling import stratified_folds, stratified_split
 from natalis.plans.frames import BIRTH_KEY, WOMAN_KEY, recent_births
 from natalis.plans.survey import ID_COLUMNS, leaking_columns, master_table
@@ -267,11 +268,11 @@ def apply_preparation(master: DataFrame, prep: dict) -> DataFrame:
     if prep["vocab"]:
         vocab = spark.createDataFrame(prep["vocab"], "column_name string, value string, code int")
         for c in prep["text"]:
-            top = max([code for col, _, code in prep["vocab"] if col == c], default=-1)
+            codes = [code for col, _, code in prep["vocab"] if col == c]
+            top = max(codes, default=-1)
             vc = vocab.filter(F.col("column_name") == c).select(F.col("value").alias(c),
                                                                  F.col("code").alias(f"_code_{c}"))
-            # Vocabulary rows: one per distinct value of one column, a small side.
-            out = (out.join(F.broadcast(vc), c, "left")
+            out = (join_small(out, vc, c, "left", rows=len(codes))
                    .withColumn(c, F.when(F.col(c).isNull(), F.lit(None).cast("int"))
                                .otherwise(F.coalesce(F.col(f"_code_{c}"), F.lit(top + 1))))
                    .drop(f"_code_{c}"))

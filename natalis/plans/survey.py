@@ -21,7 +21,7 @@ from natalis.functions.geo import great_circle_km
 from natalis.functions.labels import low_weight
 from natalis.functions.text import parent_key, province_code, strip_text
 from natalis.operators.dedupe import content_dedupe, keep_first, latest_version
-from natalis.operators.relational import presence_flag
+from natalis.operators.relational import join_small, presence_flag
 from natalis.plans.indicators import (HOUSEHOLD_COLUMNS, HOUSEHOLD_VERSION_ORDER,
                                       PROVINCE_COLUMNS, provinces)
 from natalis.plans.modules import build_module
@@ -143,8 +143,8 @@ def household_province_context(spark: SparkSession, data_dir: str) -> DataFrame:
                  province_code("ubigeo").alias("ubigeo_prov"), "latitudy", "longitudx")
     p = load_provinces(spark, data_dir).select("ubigeo_prov", "departamento", "macroregion_inei",
                                                 "latitude", "longitude")
-    # Fixed-size dimension (one row per province): broadcast at any scale.
-    j = h.join(F.broadcast(p), "ubigeo_prov")
+    # One row per province: broadcast once its row count is checked.
+    j = join_small(h, p, "ubigeo_prov")
     return j.select("id_hogar", "anio", "ubigeo_prov", "departamento", "macroregion_inei",
                     great_circle_km("latitudy", "longitudx", "latitude", "longitude")
                     .alias("distance_km_capital_province"))
@@ -394,8 +394,8 @@ def master_from_births(births: DataFrame, prov: DataFrame) -> DataFrame:
              F.col("latitud"), F.col("longitud")]
     deduped = keep_first(births, content, order)
     p = prov.select(F.col("inei").alias("_prov"), *[c for c in PROVINCE_COLUMNS[1:]])
-    # The province dimension is fixed-size, so broadcasting it is safe at any scale.
-    j = deduped.withColumn("_prov", province_code("ubigeo")).join(F.broadcast(p), "_prov").drop("_prov")
+    # One row per province: broadcast once its row count is checked.
+    j = join_small(deduped.withColumn("_prov", province_code("ubigeo")), p, "_prov").drop("_prov")
     return j.withColumn("distance_km_capital_province",
                         great_circle_km("latitud", "longitud", "latitude", "longitude"))
 
