@@ -62,13 +62,21 @@ def fitted_fills(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
     return {r["column_name"]: float(r["fill_value"]) for r in rows}
 
 
+ROWS_PER_PARTITION = 1_000_000
+
+
 def prepare(df: DataFrame, features: Sequence[str], fills: dict[str, float],
-            label: str = "y", key: Sequence[str] = BIRTH_KEY, partitions: int = 8) -> DataFrame:
+            label: str = "y", key: Sequence[str] = BIRTH_KEY,
+            partitions: int | None = None) -> DataFrame:
     """Fill, assemble and lay the rows out deterministically for training.
 
-    Rows are hash-partitioned by key and sorted within partitions, so seeded
-    sampling inside the learners sees the same rows in the same places on every run.
+    Rows are hash-partitioned by key into one partition per ``ROWS_PER_PARTITION``
+    rows (unless ``partitions`` is given) and sorted within partitions, so seeded
+    sampling inside the learners sees the same rows in the same places on every run,
+    and the learners' many passes run as few tasks as the data allows.
     """
+    if partitions is None:
+        partitions = max(1, -(-df.count() // ROWS_PER_PARTITION))
     filled = df.select(*key, F.col(label).cast("double").alias("label"),
                        *[F.coalesce(F.col(c).cast("double"), F.lit(fills.get(c, 0.0))).alias(c)
                          for c in features])
@@ -215,7 +223,8 @@ def early_stopping_rounds(spark: SparkSession, data_dir: str, k: int = 5,
     """Per boosted model and CV fold: round limit and the best round kept by early stopping."""
     f = birth_features(spark, data_dir).filter(F.col("anio") < SCORE_WAVE)
     settings = mdl.ModelSettings(seed=seed)
-    folds = stratified_folds(f, "y", BIRTH_KEY, k, seed)
+    ensure_checkpoint_dir(spark)
+    folds = stratified_folds(f, "y", BIRTH_KEY, k, seed).checkpoint()
     rows = []
     for name, limit in ((mdl.SHALLOW, settings.shallow_rounds), (mdl.WIDE, settings.wide_rounds)):
         for fold in range(k):
