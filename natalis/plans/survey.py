@@ -264,12 +264,28 @@ KEYED_TABLES = {
 }
 
 
+def row_fingerprint(columns: list[str]) -> list:
+    """Two hashes of a whole row by different algorithms (96 bits together).
+
+    Each column is hashed with its null flag, so a null moving between columns
+    changes the hash; identical rows always share the fingerprint.
+    """
+    parts = [x for c in columns for x in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(*parts).alias("_fp64"), F.hash(*parts).alias("_fp32")]
+
+
 def _key_report(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     ids, key, parent = KEYED_TABLES[table]
     t = read_table(spark, data_dir, table)
     for c in ids:
         t = t.withColumn(c, strip_text(c))
-    contents = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("_n"))
+    pkey = None if parent is None else (["hhid", "anio"] if parent == "households"
+                                        else ["caseid", "anio"])
+    kept = list(dict.fromkeys([*key, *(pkey or [])]))
+    # Exact repeats are rows equal in every column: group by the key columns and a
+    # fingerprint of the whole row instead of shuffling every column.
+    contents = (t.select(*kept, *row_fingerprint(t.columns))
+                .groupBy(*kept, "_fp64", "_fp32").agg(F.count(F.lit(1)).alias("_n")))
     per_key = contents.groupBy(*key).agg(F.count(F.lit(1)).alias("_versions"),
                                           F.sum("_n").alias("_rows"))
     base = per_key.groupBy("anio").agg(
@@ -278,7 +294,6 @@ def _key_report(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     if parent is None:
         orphans = base.select("anio", F.lit(0).cast("long").alias("orphans"))
     else:
-        pkey = ["hhid", "anio"] if parent == "households" else ["caseid", "anio"]
         pt = read_table(spark, data_dir, parent, pkey)
         pt = pt.withColumn(pkey[0], strip_text(pkey[0])).distinct()
         orphan_rows = contents.withColumnRenamed("_n", "_rows").join(pt, pkey, "left_anti")
