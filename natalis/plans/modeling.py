@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -161,7 +162,7 @@ def fold_metrics(scored: DataFrame, by: Sequence[str], metric: str = "f1") -> Da
 def cross_validate(frame: DataFrame, features: Sequence[str], key: Sequence[str],
                    names: Sequence[str] = tuple(mdl.MODEL_NAMES), k: int = 5, seed: int = 42,
                    settings: mdl.ModelSettings | None = None, early_stop: bool = True,
-                   label: str = "y") -> tuple[DataFrame, DataFrame]:
+                   label: str = "y", parallelism: int = 4) -> tuple[DataFrame, DataFrame]:
     """Stratified k-fold CV of each model. Returns (fold metrics, scored fold rows).
 
     Fill values are fitted on each fold's training rows. With ``early_stop`` the
@@ -171,22 +172,27 @@ def cross_validate(frame: DataFrame, features: Sequence[str], key: Sequence[str]
     spark = frame.sparkSession
     ensure_checkpoint_dir(spark)
     folds = stratified_folds(frame, label, key, k, seed).checkpoint()
-    parts = []
-    for name in names:
-        for f in range(k):
-            tr, va = folds.filter(F.col("fold") != f), folds.filter(F.col("fold") == f)
-            fills = fitted_fills(tr, features)
-            ptr = prepare(tr, features, fills, label, key).checkpoint()
-            pva = prepare(va, features, fills, label, key).checkpoint()
-            if early_stop and name in (mdl.SHALLOW, mdl.WIDE):
-                both = ptr.withColumn("_valid", F.lit(False)).unionByName(
-                    pva.withColumn("_valid", F.lit(True)))
-                model = mdl.fit(name, both, settings, key, validation="_valid")
-            else:
-                model = mdl.fit(name, ptr, settings, key)
-            parts.append(model.transform(pva).select(
-                F.lit(name).alias("modelo"), F.lit(f).alias("fold"), *key,
-                F.col("label").cast("int").alias("y"), "probability"))
+
+    def fit_fold(name: str, f: int) -> DataFrame:
+        tr, va = folds.filter(F.col("fold") != f), folds.filter(F.col("fold") == f)
+        fills = fitted_fills(tr, features)
+        ptr = prepare(tr, features, fills, label, key).checkpoint()
+        pva = prepare(va, features, fills, label, key).checkpoint()
+        if early_stop and name in (mdl.SHALLOW, mdl.WIDE):
+            both = ptr.withColumn("_valid", F.lit(False)).unionByName(
+                pva.withColumn("_valid", F.lit(True)))
+            model = mdl.fit(name, both, settings, key, validation="_valid")
+        else:
+            model = mdl.fit(name, ptr, settings, key)
+        return model.transform(pva).select(
+            F.lit(name).alias("modelo"), F.lit(f).alias("fold"), *key,
+            F.col("label").cast("int").alias("y"), "probability")
+
+    # Fits are independent and seeded: submit several at once (as Spark ML's
+    # CrossValidator does with its parallelism) so small folds share the cluster.
+    tasks = [(name, f) for name in names for f in range(k)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(lambda t: fit_fold(*t), tasks))
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)

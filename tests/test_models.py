@@ -77,3 +77,20 @@ def test_leaderboard_format_and_best(spark):
     assert out["A"]["AUC_PR"] == "12.35%" and out["B"]["AUC_PR"] == "12.35%"
     assert out["A"]["best"] and not out["B"]["best"]
     assert out["A"]["Precision"] == "10.0%"
+
+
+def test_cross_validation_same_with_concurrent_fits(spark):
+    from natalis.plans.modeling import cross_validate
+    rnd = random.Random(5)
+    rows = []
+    for i in range(300):
+        a, b = rnd.gauss(0, 1), rnd.gauss(0, 1)
+        rows.append((f"k{i}", 2023, 1 if rnd.random() < (0.7 if a > 0.7 else 0.1) else 0, a, b))
+    df = spark.createDataFrame(rows, "caseid string, anio int, y int, a double, b double")
+    names = [mdl.LOGISTIC, mdl.SHALLOW]
+    runs = [cross_validate(df, ["a", "b"], ["caseid", "anio"], names=names, k=3,
+                           settings=FAST, parallelism=p)[0] for p in (1, 4)]
+    serial, concurrent = ({(r["modelo"], r["fold"]): tuple(r)[2:] for r in m.collect()} for m in runs)
+    assert serial.keys() == concurrent.keys() and len(serial) == 6
+    for key, vals in serial.items():
+        assert vals == pytest.approx(concurrent[key], abs=1e-9), key
