@@ -225,21 +225,28 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_stopping_rounds(spark: SparkSession, data_dir: str, k: int = 5,
-                          seed: int = 42) -> DataFrame:
+                          seed: int = 42, parallelism: int = 4) -> DataFrame:
     """Per boosted model and CV fold: round limit and the best round kept by early stopping."""
     f = birth_features(spark, data_dir).filter(F.col("anio") < SCORE_WAVE)
     settings = mdl.ModelSettings(seed=seed)
     ensure_checkpoint_dir(spark)
     folds = stratified_folds(f, "y", BIRTH_KEY, k, seed).checkpoint()
-    rows = []
-    for name, limit in ((mdl.SHALLOW, settings.shallow_rounds), (mdl.WIDE, settings.wide_rounds)):
-        for fold in range(k):
-            tr, va = folds.filter(F.col("fold") != fold), folds.filter(F.col("fold") == fold)
-            fills = fitted_fills(tr, MODEL_FEATURES)
-            both = prepare(tr, MODEL_FEATURES, fills).withColumn("_valid", F.lit(False)).unionByName(
-                prepare(va, MODEL_FEATURES, fills).withColumn("_valid", F.lit(True)))
-            model = mdl.fit(name, both, settings, BIRTH_KEY, validation="_valid")
-            rows.append((name, fold, limit, int(model.stages[0].getNumTrees)))
+
+    def best_round(name: str, limit: int, fold: int) -> tuple:
+        tr, va = folds.filter(F.col("fold") != fold), folds.filter(F.col("fold") == fold)
+        fills = fitted_fills(tr, MODEL_FEATURES)
+        both = prepare(tr, MODEL_FEATURES, fills).withColumn("_valid", F.lit(False)).unionByName(
+            prepare(va, MODEL_FEATURES, fills).withColumn("_valid", F.lit(True)))
+        model = mdl.fit(name, both, settings, BIRTH_KEY, validation="_valid")
+        return name, fold, limit, int(model.stages[0].getNumTrees)
+
+    # Independent seeded fits, submitted several at once as in cross-validation.
+    tasks = [(name, limit, fold)
+             for name, limit in ((mdl.SHALLOW, settings.shallow_rounds),
+                                 (mdl.WIDE, settings.wide_rounds))
+             for fold in range(k)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(lambda t: best_round(*t), tasks))
     df = spark.createDataFrame(rows, "modelo string, fold int, max_rounds int, best_round int")
     return df.withColumn("stopped_early", F.col("best_round") < F.col("max_rounds"))
 
