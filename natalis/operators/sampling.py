@@ -48,8 +48,11 @@ def stratified_split(df: DataFrame, strata: Sequence[str], key: Sequence[str],
 
     Raises :class:`SplitError` when a stratum has a single row.
     """
+    from natalis.session import ensure_checkpoint_dir
     strata = list(strata)
-    sizes = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("n_i"))
+    ensure_checkpoint_dir(df.sparkSession)
+    # One row per stratum, stored once: the checks, quotas and join all reuse it.
+    sizes = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("n_i")).checkpoint()
     if sizes.filter(F.col("n_i") == 1).limit(1).count() > 0:
         raise SplitError("a stratum has a single row; it cannot be split")
     quotas = stratum_quotas(sizes, strata, test_size)
