@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -41,3 +43,13 @@ def worker_value(key, build: Callable):
     if key not in _CACHE:
         _CACHE[key] = build()
     return _CACHE[key]
+
+
+@contextlib.contextmanager
+def no_cycle_search():
+    """Pause Python's search for reference cycles while very many small objects are made."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
