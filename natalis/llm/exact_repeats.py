@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natalis.llm.run_index import RunIndex
-from natalis.llm.text import slices, utf8_bytes
+from natalis.llm.text import slices, spread, utf8_bytes
 from natalis.session import new_table_path
 
 LENGTH = 100
@@ -308,7 +308,7 @@ def remove_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     folder = new_table_path(spark, "repeats")
     blocks = store_blocks(documents, folder, doc_id=doc_id, text=text, block_bytes=block_bytes)
     n_buckets = int(blocks.agg(F.sum("n_bytes")).first()[0] or 0) // bucket_bytes + 1
-    cut = blocks.repartition(F.col("block")).mapInArrow(
+    cut = spread(blocks).mapInArrow(
         _cut_block(n_buckets, length), "bucket long, segments binary, block long, repeats binary")
     met = f"{folder}/met"
     (cut.groupBy("bucket").applyInArrow(_meet(length), "bucket long, block long, repeats binary, wanted binary")

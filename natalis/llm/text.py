@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4 << 20
 _CACHE: dict = {}
@@ -53,3 +54,10 @@ def no_cycle_search():
         yield
     finally:
         gc.enable()
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """Deal a list of files out to as many tasks as a shuffle has. The rows are tiny but stand for
+    much work, so adaptive execution, which goes by bytes, must not merge the partitions."""
+    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(n, "path")

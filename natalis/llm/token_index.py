@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from natalis.llm.text import no_cycle_search, slices, worker_value
+from natalis.llm.text import no_cycle_search, slices, spread, worker_value
 from natalis.session import new_table_path
 
 SHARD_TOKENS = 4_000_000
@@ -265,8 +265,7 @@ def read_documents(shards: DataFrame) -> DataFrame:
                          pa.array([ids[x:y].tobytes() for x, y in zip(a, b)], pa.binary())],
                         ["doc_id", "start", "n_tokens", "ids"])
 
-    spread = shards.select("path", "start").repartition(F.col("path"))
-    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return spread(shards.select("path", "start")).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_positions(spark, data_dir: str) -> DataFrame:

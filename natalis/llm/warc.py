@@ -31,6 +31,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from natalis.llm.text import spread
 from natalis.session import new_table_path
 
 CHUNK = 1 << 18
@@ -214,7 +215,7 @@ def read_archives(archives: DataFrame, keep_payload: bool = True) -> DataFrame:
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
-    return archives.select("path").repartition(F.col("path")).mapInArrow(
+    return spread(archives.select("path")).mapInArrow(
         read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
               "refers_to long, payload binary")
 
