@@ -29,7 +29,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from natalis.llm.text import no_cycle_search, slices, worker_value
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 CACHED_PAIRS = 1_000_000
 NEVER = 1 << 40
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import io
 import os
-import re
 import struct
 import uuid
 import zlib
@@ -34,10 +33,10 @@ from tokenizers import Tokenizer
 from natalis.llm.text import no_cycle_search, slices, spread, worker_value
 from natalis.session import new_table_path
 
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 BLOCK_BITS = 1 << 16
 END_ID = 0
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
 MAGIC = b"WAVELET1"
 
 
@@ -56,33 +55,57 @@ class PieceEncoder:
         for name, i in names.items():  # one character for each byte but in added tokens
             self.n_bytes[i] = len(name.encode()) if name in added else len(name)
         self.after_blank: dict[str, bytes] = {}
-
-    def _learn(self, pieces: list[str]) -> None:
-        for i in range(0, len(pieces), 500):
-            group = pieces[i:i + 500]
-            ids = np.array(self.library.encode(" " + " ".join(group), add_special_tokens=False).ids, "<u4")
+        self.marks: dict[str, bytes] = {"": b""}
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode pieces that follow a blank. A word and the marks after it are encoded apart, as
+        the vocabulary does, so a word is encoded once whatever follows it."""
+        ending = {}
+        for piece in pieces:
+            word = piece.rstrip(",.!")
+            if word and word[-1].isalpha():
+                ending[piece] = word
+        words = list(set(ending.values()).union(pieces.difference(ending)).difference(self.after_blank))
+        groups = [words[i:i + 500] for i in range(0, len(words), 500)]
+        found = self.library.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)
+        for group, encoding in zip(groups, found):
+            ids = np.array(encoding.ids, "<u4")
             reached = np.cumsum(self.n_bytes[ids])
             ends = np.searchsorted(reached, np.cumsum([len(p.encode()) + 1 for p in group])) + 1
-            for piece, a, b in zip(group, np.r_[0, ends[:-1]], ends):
-                self.after_blank[piece] = ids[a:b].tobytes()
+            data, ends = ids.tobytes(), (ends * 4).tolist()
+            self.after_blank.update(zip(group, [data[a:b] for a, b in zip([0, *ends], ends)]))
+        for piece, word in ending.items():
+            mark = piece[len(word):]
+            if mark not in self.marks:
+                self.marks[mark] = self._whole(mark)
+            self.after_blank[piece] = self.after_blank[word] + self.marks[mark]
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [re.split(r"(?<=\S) (?=\S)", t) if re.search(r"\s\s|^\s|\s$", t) else t.split(" ") for t in texts]
-        every = set().union(*(pieces[1:] for pieces in cut))
-        new = every.difference(self.after_blank)
-        if len(self.after_blank) + len(new) > CACHED_PIECES:
+        cut = [t.split(" ") for t in texts]
+        heads = self.library.encode_batch_fast([pieces.pop(0) for pieces in cut], add_special_tokens=False)
+        if len(self.after_blank) > CACHED_PIECES:
             self.after_blank.clear()
-            new = every
-        self._learn(list(new))
-        heads = self.library.encode_batch_fast([pieces[0] for pieces in cut], add_special_tokens=False)
-        known = self.after_blank.__getitem__
-        return [np.array(head.ids, "<u4").tobytes() + b"".join(map(known, pieces[1:])) for head, pieces in zip(heads, cut)]
+            self.marks = {"": b""}
+        known = self.after_blank
+        # A piece that is empty or begins with white space belongs to a run of it; such texts go whole.
+        self._learn({p for p in set().union(*cut).difference(known) if p and not p[0].isspace()})
+        out = []
+        for text, head, pieces in zip(texts, heads, cut):
+            try:
+                out.append(np.array(head.ids, "<u4").tobytes() + b"".join(map(known.__getitem__, pieces)))
+            except KeyError:
+                out.append(self._whole(text))
+        return out
 
 
 def write_matrix(out, ids: np.ndarray, doc_ids: list[int | None], ends: np.ndarray) -> None:
     """Write one shard: its ids, and the id and last token of each document."""
     planes = max(1, int(ids.max(initial=0)).bit_length())
+    ids = ids.astype(np.uint16 if planes <= 16 else np.uint32)
     head, blocks, at, zeros = [], [], 0, []
     for level in range(planes):
         bit = (ids >> (planes - 1 - level) & 1).astype(bool)
@@ -185,14 +208,15 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """All ids in order, by undoing the moves of each plane from the last to the first."""
-        ids = np.zeros(self.size, "<u4")
+        kind = np.uint16 if self.planes <= 16 else np.uint32
+        ids = np.zeros(self.size, kind)
         for level in reversed(range(self.planes)):
             bit = np.concatenate([self._bits(level, b) for b in range(self.per_plane)] or [np.zeros(0)]).astype(bool)
             above = np.empty_like(ids)
             above[~bit] = ids[:self.zeros[level]]
-            above[bit] = ids[self.zeros[level]:] | np.uint32(1 << (self.planes - 1 - level))
+            above[bit] = ids[self.zeros[level]:] | kind(1 << (self.planes - 1 - level))
             ids = above
-        return ids
+        return ids.astype("<u4")
 
 
 def write_shards(documents: DataFrame, vocabulary: str, folder: str, *, doc_id: str = "doc_id", text: str = "text",
