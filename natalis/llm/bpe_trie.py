@@ -27,9 +27,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from natalis.llm.text import no_cycle_search, slices, worker_value
+from natalis.llm.text import limit_batches, no_cycle_search, slices, worker_value
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
+SLICE_BYTES = 1 << 20
 CACHED_PAIRS = 1_000_000
 NEVER = 1 << 40
 
@@ -209,6 +210,7 @@ class TrieEncoder:
 def encode_documents(documents: DataFrame, vocabulary: str, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its id, ``n_tokens``, ``ids`` (decimal, separated by spaces) and
     ``decoded``. ``vocabulary`` is a file that every executor can read."""
+    limit_batches(documents.sparkSession)
     narrow = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     schema = StructType([narrow.schema["doc_id"], StructField("n_tokens", LongType()),
                          StructField("ids", StringType()), StructField("decoded", StringType())])
@@ -217,7 +219,7 @@ def encode_documents(documents: DataFrame, vocabulary: str, *, doc_id: str = "do
         encoder = worker_value(("bpe", vocabulary), lambda: TrieEncoder(vocabulary))
         for batch in batches:
             done = 0
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), SLICE_BYTES):
                 with no_cycle_search():
                     rows = encoder.encode([t or "" for t in part.to_pylist()])
                 yield pa.RecordBatch.from_arrays(

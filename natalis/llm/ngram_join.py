@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from natalis.llm.components import connected_components
-from natalis.llm.text import slices
+from natalis.llm.text import limit_batches, slices
 from natalis.session import ensure_checkpoint_dir, new_table_path
 
 N_WORDS = 5
@@ -163,6 +163,7 @@ def classify(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text"
     ``first`` (the place of the class's first document)."""
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
+    limit_batches(spark)
     place = F.struct(F.col(doc_id).isNull().alias("last"), F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("text"))
     path = new_table_path(spark, "signatures")
     sign = _signature(n_words, *choose_bands(threshold, recall))

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from natalis.llm.text import limit_batches
 from natalis.session import ensure_checkpoint_dir, new_table_path
 
 KINDS = ("email", "ip", "card", "phone")
@@ -164,6 +165,7 @@ def find_personal_data(documents: DataFrame, *, doc_id: str = "doc_id", text: st
     where ``kind`` counts from 0 in the order of ``KINDS``."""
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
+    limit_batches(spark)
     path = new_table_path(spark, "identifiers")
     (documents.select(F.col(doc_id).alias("doc_id"), _identifiers(F.col(text)).alias("found"))
      .select("doc_id", "found.*", F.monotonically_increasing_id().alias("row")).write.parquet(path))

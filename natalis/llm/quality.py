@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from natalis.llm.text import slices, utf8_bytes
+from natalis.llm.text import limit_batches, slices, utf8_bytes
 
 SPACE = b"\t\n\v\f\r "
 SYMBOLS = b"#*$%&|<>"
@@ -209,6 +209,7 @@ def fit_on(counts: DataFrame, rules=RULES) -> LabelModel:
 def judge_quality(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.5,
                   rules=RULES) -> DataFrame:
     """One row per document: its id, the counts, ``base_failed``, ``quality`` (posterior) and ``kept``."""
+    limit_batches(documents.sparkSession)
     narrow = documents.select(F.col(doc_id).alias("doc_id"), text_counts(F.col(text)).alias("counts"))
     counts = narrow.select("doc_id", "counts.*")
     model = fit_on(counts, rules)
@@ -218,6 +219,7 @@ def judge_quality(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "
 
 def keep_good(documents: DataFrame, *, text: str = "text", threshold: float = 0.5, rules=RULES) -> DataFrame:
     """The documents judged good, with all their columns."""
+    limit_batches(documents.sparkSession)
     model = fit_on(documents.select(text_counts(F.col(text)).alias("counts")).select("counts.*"), rules)
     rows = documents.select(F.struct("*").alias("row"), text_counts(F.col(text)).alias("counts")).select("row", "counts.*")
     return rows.filter(~base_failed() & (model.probability(rules) >= threshold)).select("row.*")

@@ -9,12 +9,19 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 4 << 20
+BATCH_BYTES = 16 << 20
 _CACHE: dict = {}
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python in smaller batches from now on: their length varies by
+    orders of magnitude, and a task holds a batch several times over."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts of a string column as one byte array, and the n + 1 offsets; null is empty."""
     if isinstance(column, pa.ChunkedArray):

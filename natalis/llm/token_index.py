@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from natalis.llm.text import no_cycle_search, slices, spread, worker_value
+from natalis.llm.text import limit_batches, no_cycle_search, slices, spread, worker_value
 from natalis.session import new_table_path
 
 SHARD_TOKENS = 2_000_000
@@ -224,6 +224,7 @@ def write_shards(documents: DataFrame, vocabulary: str, folder: str, *, doc_id:
     """Encode all documents into shards under ``folder``; returns the stored list of shards:
     ``path``, ``n_docs``, ``n_tokens`` and ``start`` (tokens of all shards before it)."""
     spark = documents.sparkSession
+    limit_batches(spark)
 
     def store(rows: list[tuple], part: int, number: int) -> tuple:
         path = f"{folder}/{part:06d}-{number:06d}-{uuid.uuid4().hex}.wavelet"
