@@ -19,10 +19,10 @@ from natalis.operators.ranking import running_totals
 MAX_CATEGORY_LEVELS = 9
 
 
-def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """(column_name, value, n) with ``value`` as double; nulls counted under a null value."""
+def value_counts(df: DataFrame, columns: Sequence[str] | None = None, kind: str = "double") -> DataFrame:
+    """(column_name, value, n) with ``value`` as ``kind``; nulls counted under a null value."""
     columns = list(columns or df.columns)
-    wide = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    wide = df.select(*[F.col(c).cast(kind).alias(c) for c in columns])
     long = wide.unpivot([], columns, "column_name", "value")
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
@@ -32,7 +32,7 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None,
     """distinct_values, null_count and categorical (text, or at most ``max_levels`` values)."""
     columns = list(columns or df.columns)
     text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
-    counts = value_counts(df, columns)
+    counts = value_counts(df, columns, "string" if text else "double")
     prof = counts.groupBy("column_name").agg(
         F.count("value").alias("distinct_values"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"))

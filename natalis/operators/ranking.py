@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from natalis.session import ensure_checkpoint_dir
+
 ALL = "_all_rows"
 
 
@@ -97,7 +99,11 @@ def global_rank(df: DataFrame, order_cols: Sequence[str], out: str = "rank",
     ``order_cols`` must identify rows for the rank to be deterministic.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
+    # Range bounds come from a sample, and a second run could draw others: the partition numbers
+    # are stored before both the counts and the ranks use them.
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
+              .checkpoint())
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -31,7 +31,7 @@ from natalis.operators import models as mdl
 from natalis.operators.dedupe import content_dedupe
 from natalis.operators.encode import text_encodings
 from natalis.operators.profile import adaptive_fills
-from natalis.operators.relational import join_small
+from natalis.operators.relational import join_small, lookup_join
 from natalis.operators.sampling import stratified_folds, stratified_split
 from natalis.plans.frames import BIRTH_KEY, WOMAN_KEY, recent_births
 from natalis.plans.survey import ID_COLUMNS, leaking_columns, master_table
@@ -270,7 +270,7 @@ def fit_preparation(master: DataFrame) -> dict:
         long = cleaned.unpivot([], text, "column_name", "value").filter(F.col("value").isNotNull())
         counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
         for r in counts.groupBy("column_name").agg(
-                F.max_by("value", F.struct(F.col("n"), F.lit(0))).alias("mode")).collect():
+                F.min_by("value", F.struct(-F.col("n"), "value")).alias("mode")).collect():
             modes[r["column_name"]] = r["mode"]
     fills = fitted_fills(master, numeric) if numeric else {}
     filled = master.select(*[F.coalesce(blank_to_null(c), F.lit(modes.get(c))).alias(c)
@@ -388,8 +388,9 @@ def run_selection(spark: SparkSession, data_dir: str, tag: str = "",
         test = t.filter(F.col("split") == "test").withColumnRenamed(LABEL, "y")
         s = model.transform(prepare(test, feats, fills, "y", key))
         s = s.select(*key, F.col("label").cast("int").alias("real"), "probability")
-        context = m.drop(*[c for c in leaking_columns(m.columns)])
-        return s.join(context, key).withColumn(
+        # Some births have no member id, so missing ids meet; one context row for each birth.
+        context = m.drop(*[c for c in leaking_columns(m.columns)]).dropDuplicates(key)
+        return lookup_join(s, context, key, null_safe=True).withColumn(
             "predicted", (F.col("probability") >= F.lit(threshold)).cast("int"))
 
     scored_rows = stage(spark, f"{root}/datos_con_probabilidad", scored)

@@ -118,7 +118,9 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def tomek_link_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured women outside every opposite-class mutual-nearest pair."""
     w = measured_women(spark, data_dir)
-    linked = neighbors.tomek_links(w, WOMAN_KEY, FEATURES, "y")
+    # The measures have one decimal; in whole tenths, equal distances are exactly equal.
+    tenths = w.withColumns({f: F.round(F.col(f) * 10) for f in FEATURES})
+    linked = neighbors.tomek_links(tenths, WOMAN_KEY, FEATURES, "y")
     return w.join(linked, WOMAN_KEY, "left_anti").select("caseid", "anio", "y")
 
 

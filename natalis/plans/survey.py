@@ -24,7 +24,7 @@ from natalis.operators.dedupe import content_dedupe, keep_first, latest_version
 from natalis.operators.relational import join_small, presence_flag
 from natalis.plans.indicators import (HOUSEHOLD_COLUMNS, HOUSEHOLD_VERSION_ORDER,
                                       PROVINCE_COLUMNS, provinces)
-from natalis.plans.modules import build_module
+from natalis.plans.modules import ROSTER_MEMBER, build_household_roster, build_module
 from natalis.sources.tables import read_table
 
 ID_COLUMNS = ["id_hogar", "id_miembro_hogar", "id_cuestionario_mujer", "id_nacimiento"]
@@ -365,14 +365,18 @@ def birth_table_from_modules(mods: dict[str, DataFrame], weight_scale: float = 1
     programs = mods["module_social_programs"].dropDuplicates(["id_hogar", "anio"])
     dwelling = mods["module_dwelling"].drop("edad_jefe_hogar").dropDuplicates(["id_hogar", "anio"])
 
+    # One row per member, one head and one spouse (the first listed) per household.
+    roster = keep_first(roster, ["id_hogar", "id_miembro_hogar", "anio"],
+                        [c for c in roster.columns if c not in ("id_hogar", "id_miembro_hogar", "anio")])
+    listed = [F.length("id_miembro_hogar"), F.col("id_miembro_hogar")]
     kid = roster.select("id_hogar", "id_miembro_hogar", "anio",
                         F.col("edad_anios").alias("edad_nino"),
                         F.col("nivel_educativo").alias("educacion_nino"))
-    father = roster.filter(F.col("parentesco_jefe_hogar") == 1).select(
+    father = keep_first(roster.filter(F.col("parentesco_jefe_hogar") == 1), ["id_hogar", "anio"], listed).select(
         "id_hogar", "anio", F.col("edad_anios").alias("edad_padre"),
         F.col("nivel_educativo").alias("educacion_padre"), "ubigeo", "latitud", "longitud",
         "altitud_metros")
-    spouse = roster.filter(F.col("parentesco_jefe_hogar") == 2).select(
+    spouse = keep_first(roster.filter(F.col("parentesco_jefe_hogar") == 2), ["id_hogar", "anio"], listed).select(
         "id_hogar", "anio", F.col("edad_anios").alias("edad_madre"),
         F.col("nivel_educativo").alias("educacion_madre"))
 
@@ -393,7 +397,11 @@ def load_modules(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     names = ["module_household_roster", "module_dwelling", "module_woman_background",
              "module_birth_history", "module_pregnancy_delivery", "module_child_health",
              "module_union_autonomy", "module_domestic_violence", "module_social_programs"]
-    return {n: build_module(spark, data_dir, n) for n in names}
+    mods = {n: build_module(spark, data_dir, n) for n in names}
+    # A revisited household counts as it was at its latest interview.
+    members = read_table(spark, data_dir, "hh_members", ["hhid", "hvidx", *ROSTER_MEMBER, "anio"])
+    mods["module_household_roster"] = build_household_roster(members, latest_household_version(spark, data_dir))
+    return mods
 
 
 def birth_table(spark: SparkSession, data_dir: str) -> DataFrame:
