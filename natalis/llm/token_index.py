@@ -36,7 +36,7 @@ from natalis.session import new_table_path
 SHARD_TOKENS = 2_000_000
 BLOCK_BITS = 1 << 16
 END_ID = 0
-CACHED_PIECES = 250_000
+CACHED_PIECES = 1_000_000
 MAGIC = b"WAVELET1"
 
 
