@@ -4,7 +4,8 @@
   population standard deviation, class-balanced weights, ``regParam = 1 / (C n)``
   so the penalty matches an inverse-regularisation ``C`` on the weighted loss sum.
 * ``Balanced RF`` -- the mean of forests, each grown on all minority rows plus an
-  equal-size majority sample drawn without replacement (one sample per bag).
+  equal-size majority sample drawn without replacement (one sample per bag; all samples
+  are drawn in one pass and the forests fitted side by side).
 * ``XGBoost`` -- shallow boosted trees: 500 rounds, rate 0.05, depth 4, row and
   feature sampling 0.6, positives weighted ``sqrt(neg / pos)``.
 * ``LightGBM`` -- wider boosted trees: 300 rounds, rate 0.1, depth 5, at least
@@ -17,9 +18,13 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
                                        LogisticRegressionModel, RandomForestClassificationModel,
                                        RandomForestClassifier)
@@ -29,7 +34,9 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natalis.operators.sampling import balanced_sample
+from natalis.operators.evaluation import areas, pr_curve
+from natalis.operators.ranking import rank_by_hash, seeded_hash
+from natalis.session import ensure_checkpoint_dir
 
 LOGISTIC, FOREST, SHALLOW, WIDE = "Regresión Logística", "Balanced RF", "XGBoost", "LightGBM"
 MODEL_NAMES = [LOGISTIC, FOREST, SHALLOW, WIDE]
@@ -37,7 +44,15 @@ MODEL_NAMES = [LOGISTIC, FOREST, SHALLOW, WIDE]
 
 @dataclass
 class ModelSettings:
-    """Settings of the four classifiers (defaults follow the project's models)."""
+    """Settings of the four classifiers (defaults follow the project's models).
+
+    ``partitions`` is the number of parts the training rows are laid out in. Boosted trees
+    sample rows part by part, so the number belongs to the model: it never follows from the
+    row count. Raise it for large tables, so that each part fits an executor core.
+    """
+    partitions: int = 4
+    patience: int = 50
+    parallelism: int = 8
     logistic_c: float = 0.1
     logistic_max_iter: int = 6000
     logistic_tol: float = 1e-4
@@ -116,25 +131,32 @@ class FittedModel:
         return [float(v) for v in m.featureImportances.toArray()]
 
 
-def fit(name: str, train: DataFrame, settings: ModelSettings, key: Sequence[str],
-        validation: str | None = None) -> FittedModel:
-    """Fit one classifier on ``train`` (columns features, label, plus ``key``).
+def balanced_samples(rows: DataFrame, pos: int, neg: int, key: Sequence[str],
+                     settings: ModelSettings) -> DataFrame:
+    """Per bag (``_bag``): all positives and as many negatives, drawn without replacement."""
+    s, columns = settings, ["label", "features"]
+    ensure_checkpoint_dir(rows.sparkSession)
+    draws = F.array(*[seeded_hash(s.seed + b, *key) for b in range(s.forest_bags)])
+    negatives = rows.filter("label = 0").select(*key, *columns, F.posexplode(draws).alias("_bag", "_h"))
+    drawn = rank_by_hash(negatives, ["_bag"], "_h", key, out="_r").filter(F.col("_r") <= min(pos, neg))
+    every_bag = F.explode(F.sequence(F.lit(0), F.lit(s.forest_bags - 1))).alias("_bag")
+    return (rows.filter("label = 1").select(*key, *columns, every_bag)
+            .unionByName(drawn.select(*key, *columns, "_bag"))
+            .repartition(s.partitions, *key).sortWithinPartitions("_bag", *key).checkpoint())
 
-    ``validation`` names a boolean column marking rows used only to stop the
-    boosted models early (Spark stops at the first round without validation gain
-    and keeps the best round).
-    """
+
+def fit(name: str, train: DataFrame, settings: ModelSettings, key: Sequence[str]) -> FittedModel:
+    """Fit one classifier on ``train`` (columns features, label, plus ``key``)."""
     s = settings
-    pos, neg = class_counts(train.filter(~F.col(validation)) if validation else train)
+    pos, neg = class_counts(train)
     w = with_weights(train, pos, neg)
     if name == LOGISTIC:
-        rows = w.filter(~F.col(validation)) if validation else w
-        sds = rows.select(vector_to_array("features").alias("a")).select(
+        sds = w.select(vector_to_array("features").alias("a")).select(
             F.posexplode("a").alias("i", "v")).groupBy("i").agg(F.stddev_pop("v").alias("sd")) \
             .orderBy("i").collect()
         scaling = [1.0 / r["sd"] if r["sd"] else 1.0 for r in sds]
         scaled = ElementwiseProduct(scalingVec=Vectors.dense(scaling), inputCol="features",
-                                    outputCol="_scaled").transform(rows) \
+                                    outputCol="_scaled").transform(w) \
             .drop("features").withColumnRenamed("_scaled", "features")
         n = pos + neg
         lr = LogisticRegression(elasticNetParam=1.0, regParam=1.0 / (s.logistic_c * n),
@@ -142,16 +164,18 @@ def fit(name: str, train: DataFrame, settings: ModelSettings, key: Sequence[str]
                                 weightCol="w_bal", tol=s.logistic_tol)
         return FittedModel(name, [lr.fit(scaled)], scaling=scaling)
     if name == FOREST:
-        rows = w.filter(~F.col(validation)) if validation else w
         per_bag = max(1, s.forest_trees // s.forest_bags)
-        bags = []
-        for b in range(s.forest_bags):
-            sample = balanced_sample(rows, "label", key, seed=s.seed + b).cache()
+        samples = balanced_samples(w, pos, neg, key, s)
+
+        def grow(b: int) -> RandomForestClassificationModel:
             rf = RandomForestClassifier(numTrees=per_bag, maxDepth=s.forest_depth,
                                         minInstancesPerNode=s.forest_min_leaf, bootstrap=False,
                                         featureSubsetStrategy="sqrt", maxBins=s.max_bins,
                                         seed=s.seed + b)
-            bags.append(rf.fit(sample))
+            return rf.fit(samples.filter(F.col("_bag") == b))
+
+        with ThreadPoolExecutor(s.parallelism) as pool:
+            bags = list(pool.map(grow, range(s.forest_bags)))
         return FittedModel(name, bags=bags)
     if name in (SHALLOW, WIDE):
         if name == SHALLOW:
@@ -164,12 +188,66 @@ def fit(name: str, train: DataFrame, settings: ModelSettings, key: Sequence[str]
                                 minInstancesPerNode=s.wide_min_leaf,
                                 featureSubsetStrategy=str(s.wide_feature_fraction),
                                 weightCol="w_ratio", maxBins=s.max_bins, seed=s.seed)
-        if validation:
-            gbt = gbt.setParams(validationIndicatorCol=validation, validationTol=0.0)
         return FittedModel(name, [gbt.fit(w)])
     raise ValueError(f"unknown model {name!r}; expected one of {MODEL_NAMES}")
 
 
+# ---------------------------------------------------------------- early stopping
+
+ROUND_SETTING = {SHALLOW: "shallow_rounds", WIDE: "wide_rounds"}
+
+
+def staged_probabilities(model: FittedModel, df: DataFrame) -> DataFrame:
+    """Adds ``staged``: the probability after each boosting round."""
+    trees = model.stages[0]
+    # Leaves are numbered from left to right, the order in which a tree prints them.
+    leaves = [[float(v) for v in re.findall(r"Predict: (\S+)", t.toDebugString)] for t in trees.trees]
+    values = np.zeros((len(leaves), max(map(len, leaves))))
+    for i, (row, weight) in enumerate(zip(leaves, trees.treeWeights)):
+        values[i, :len(row)] = np.array(row) * weight
+
+    @F.pandas_udf("array<double>")
+    def staged(found: pd.Series) -> pd.Series:
+        steps = [values[np.arange(len(values)), np.asarray(f, int)].cumsum() for f in found]
+        return pd.Series([1 / (1 + np.exp(-2 * s)) for s in steps], dtype=object)
+
+    reached = trees.copy().setLeafCol("_leaf").transform(df)
+    return reached.select(*df.columns, staged(vector_to_array("_leaf")).alias("staged"))
+
+
+def stopping_round(values: Sequence[float], patience: int, limit: int) -> int | None:
+    """The best round, counted from 1, when boosting ends after ``patience`` rounds without a
+    better value or at ``limit`` rounds; None when ``values`` end before that."""
+    best, at = -math.inf, 0
+    for i, value in enumerate(values, 1):
+        if value > best:
+            best, at = value, i
+        elif i - at >= patience:
+            return at
+    return at if len(values) >= limit else None
+
+
+def fit_until_no_gain(name: str, train: DataFrame, held_out: DataFrame, settings: ModelSettings,
+                      key: Sequence[str]) -> tuple[DataFrame, int]:
+    """Boost until the held-out PR area has not risen for ``patience`` rounds.
+
+    Returns the held-out rows with their ``probability`` at the best round, and that round.
+    Seeded rounds repeat exactly, so a fit is prolonged by fitting twice as many rounds.
+    """
+    limit = getattr(settings, ROUND_SETTING[name])
+    rounds = min(limit, 2 * settings.patience)
+    while True:
+        model = fit(name, train, replace(settings, **{ROUND_SETTING[name]: rounds}), key)
+        scored = staged_probabilities(model, held_out).checkpoint()
+        by_round = scored.select("label", F.posexplode("staged").alias("round", "score"))
+        found = areas(pr_curve(by_round, ["round"], "label"), ["round"]).orderBy("round").collect()
+        # Equal areas may differ in their last digits by the order of summing.
+        best = stopping_round([round(r["auc_pr"] or 0.0, 12) for r in found], settings.patience, limit)
+        if best is not None:
+            return scored.withColumn("probability", F.col("staged")[best - 1]).drop("staged"), best
+        rounds = min(limit, 2 * rounds)
+
+
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=out,
                            handleInvalid="keep").transform(df)

@@ -18,6 +18,8 @@ import hashlib
 import json
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
+from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,21 +65,14 @@ def fitted_fills(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
     return {r["column_name"]: float(r["fill_value"]) for r in rows}
 
 
-ROWS_PER_PARTITION = 1_000_000
-
-
 def prepare(df: DataFrame, features: Sequence[str], fills: dict[str, float],
             label: str = "y", key: Sequence[str] = BIRTH_KEY,
-            partitions: int | None = None) -> DataFrame:
-    """Fill, assemble and lay the rows out deterministically for training.
+            partitions: int = mdl.ModelSettings.partitions) -> DataFrame:
+    """Fill, assemble and lay the rows out for training.
 
-    Rows are hash-partitioned by key into one partition per ``ROWS_PER_PARTITION``
-    rows (unless ``partitions`` is given) and sorted within partitions, so seeded
-    sampling inside the learners sees the same rows in the same places on every run,
-    and the learners' many passes run as few tasks as the data allows.
+    Rows are hash-partitioned by key and sorted within partitions, so seeded sampling inside
+    the learners sees the same rows in the same places on every run and at every input layout.
     """
-    if partitions is None:
-        partitions = max(1, -(-df.count() // ROWS_PER_PARTITION))
     filled = df.select(*key, F.col(label).cast("double").alias("label"),
                        *[F.coalesce(F.col(c).cast("double"), F.lit(fills.get(c, 0.0))).alias(c)
                          for c in features])
@@ -159,44 +154,52 @@ def fold_metrics(scored: DataFrame, by: Sequence[str], metric: str = "f1") -> Da
             .select(*by, "threshold", *METRIC_COLUMNS))
 
 
+def prepared_folds(frame: DataFrame, features: Sequence[str], key: Sequence[str], k: int,
+                   settings: mdl.ModelSettings, label: str = "y") -> list[tuple[DataFrame, DataFrame]]:
+    """Per fold: fitting rows and held-out rows, filled and stored once for all models.
+
+    Fill values are fitted on each fold's fitting rows.
+    """
+    ensure_checkpoint_dir(frame.sparkSession)
+    folds = stratified_folds(frame, label, key, k, settings.seed).checkpoint()
+
+    def split(f: int) -> tuple[DataFrame, DataFrame]:
+        rest = folds.filter(F.col("fold") != f)
+        fills = fitted_fills(rest, features)
+        return tuple(prepare(part, features, fills, label, key, settings.partitions).checkpoint()
+                     for part in (rest, folds.filter(F.col("fold") == f)))
+
+    with ThreadPoolExecutor(settings.parallelism) as pool:
+        return list(pool.map(split, range(k)))
+
+
 def cross_validate(frame: DataFrame, features: Sequence[str], key: Sequence[str],
-                   names: Sequence[str] = tuple(mdl.MODEL_NAMES), k: int = 5, seed: int = 42,
-                   settings: mdl.ModelSettings | None = None, early_stop: bool = True,
-                   label: str = "y", parallelism: int = 4) -> tuple[DataFrame, DataFrame]:
+                   names: Sequence[str] = tuple(mdl.MODEL_NAMES), k: int = 5,
+                   settings: mdl.ModelSettings | None = None,
+                   label: str = "y") -> tuple[DataFrame, DataFrame]:
     """Stratified k-fold CV of each model. Returns (fold metrics, scored fold rows).
 
-    Fill values are fitted on each fold's training rows. With ``early_stop`` the
-    boosted models watch the scored fold and keep their best round.
+    Boosted models stop when the scored fold's PR area no longer rises, and score with
+    their best round.
     """
-    settings = settings or mdl.ModelSettings(seed=seed)
-    spark = frame.sparkSession
-    ensure_checkpoint_dir(spark)
-    folds = stratified_folds(frame, label, key, k, seed).checkpoint()
-
-    def fit_fold(name: str, f: int) -> DataFrame:
-        tr, va = folds.filter(F.col("fold") != f), folds.filter(F.col("fold") == f)
-        fills = fitted_fills(tr, features)
-        ptr = prepare(tr, features, fills, label, key).checkpoint()
-        pva = prepare(va, features, fills, label, key).checkpoint()
-        if early_stop and name in (mdl.SHALLOW, mdl.WIDE):
-            both = ptr.withColumn("_valid", F.lit(False)).unionByName(
-                pva.withColumn("_valid", F.lit(True)))
-            model = mdl.fit(name, both, settings, key, validation="_valid")
+    settings = settings or mdl.ModelSettings()
+    parts = prepared_folds(frame, features, key, k, settings, label)
+
+    def fit_fold(task: tuple[str, int]) -> DataFrame:
+        name, f = task
+        rest, held_out = parts[f]
+        if name in mdl.ROUND_SETTING:
+            scored, _ = mdl.fit_until_no_gain(name, rest, held_out, settings, key)
         else:
-            model = mdl.fit(name, ptr, settings, key)
-        return model.transform(pva).select(
-            F.lit(name).alias("modelo"), F.lit(f).alias("fold"), *key,
-            F.col("label").cast("int").alias("y"), "probability")
-
-    # Fits are independent and seeded: submit several at once (as Spark ML's
-    # CrossValidator does with its parallelism) so small folds share the cluster.
-    tasks = [(name, f) for name in names for f in range(k)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(lambda t: fit_fold(*t), tasks))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    scored = scored.checkpoint()
+            scored = mdl.fit(name, rest, settings, key).transform(held_out)
+        return scored.select(F.lit(name).alias("modelo"), F.lit(f).alias("fold"), *key,
+                             F.col("label").cast("int").alias("y"), "probability")
+
+    # Fits are independent and seeded, and each is a long row of small jobs: submit several at
+    # once, those with the most rounds first.
+    tasks = sorted(((name, f) for name in names for f in range(k)), key=lambda t: t[0] not in mdl.ROUND_SETTING)
+    with ThreadPoolExecutor(settings.parallelism) as pool:
+        scored = reduce(DataFrame.unionByName, pool.map(fit_fold, tasks)).checkpoint()
     return fold_metrics(scored, ["modelo", "fold"]), scored
 
 
@@ -224,31 +227,23 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard(cross_validate_models(spark, data_dir))
 
 
-def early_stopping_rounds(spark: SparkSession, data_dir: str, k: int = 5,
-                          seed: int = 42, parallelism: int = 4) -> DataFrame:
-    """Per boosted model and CV fold: round limit and the best round kept by early stopping."""
+def early_stopping_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per boosted model and CV fold: the best round before 50 rounds without a gain."""
     f = birth_features(spark, data_dir).filter(F.col("anio") < SCORE_WAVE)
-    settings = mdl.ModelSettings(seed=seed)
-    ensure_checkpoint_dir(spark)
-    folds = stratified_folds(f, "y", BIRTH_KEY, k, seed).checkpoint()
-
-    def best_round(name: str, limit: int, fold: int) -> tuple:
-        tr, va = folds.filter(F.col("fold") != fold), folds.filter(F.col("fold") == fold)
-        fills = fitted_fills(tr, MODEL_FEATURES)
-        both = prepare(tr, MODEL_FEATURES, fills).withColumn("_valid", F.lit(False)).unionByName(
-            prepare(va, MODEL_FEATURES, fills).withColumn("_valid", F.lit(True)))
-        model = mdl.fit(name, both, settings, BIRTH_KEY, validation="_valid")
-        return name, fold, limit, int(model.stages[0].getNumTrees)
-
-    # Independent seeded fits, submitted several at once as in cross-validation.
-    tasks = [(name, limit, fold)
-             for name, limit in ((mdl.SHALLOW, settings.shallow_rounds),
-                                 (mdl.WIDE, settings.wide_rounds))
-             for fold in range(k)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = list(pool.map(lambda t: best_round(*t), tasks))
-    df = spark.createDataFrame(rows, "modelo string, fold int, max_rounds int, best_round int")
-    return df.withColumn("stopped_early", F.col("best_round") < F.col("max_rounds"))
+    settings = mdl.ModelSettings()
+    parts = prepared_folds(f, MODEL_FEATURES, BIRTH_KEY, 5, settings)
+
+    def best_round(task: tuple[str, int]) -> tuple:
+        name, fold = task
+        _, best = mdl.fit_until_no_gain(name, *parts[fold], settings, BIRTH_KEY)
+        limit = getattr(settings, mdl.ROUND_SETTING[name])
+        return name, fold, limit, best, best + settings.patience < limit
+
+    tasks = [(name, fold) for name in mdl.ROUND_SETTING for fold in range(len(parts))]
+    with ThreadPoolExecutor(settings.parallelism) as pool:
+        rows = list(pool.map(best_round, tasks))
+    return spark.createDataFrame(
+        rows, "modelo string, fold int, max_rounds int, best_round int, stopped_early boolean")
 
 
 # ---------------------------------------------------------------- training table and selection
@@ -305,13 +300,12 @@ def apply_preparation(master: DataFrame, prep: dict) -> DataFrame:
     return out.drop(*drop)
 
 
-def training_table_from_master(master: DataFrame, test_size: float = 0.3,
-                               seed: int = 42) -> tuple[DataFrame, dict]:
-    prep = fit_preparation(master)
+def training_table_from_master(master: DataFrame, prep: dict, test_size: float = 0.3,
+                               seed: int = 42) -> DataFrame:
     t = apply_preparation(master, prep)
     t = content_dedupe(t, ID_COLUMNS, [F.col(c) for c in ID_COLUMNS])
     key = [*ID_COLUMNS, "anio"]
-    return stratified_split(t, ["anio", LABEL], key, test_size, seed), prep
+    return stratified_split(t, ["anio", LABEL], key, test_size, seed)
 
 
 def feature_columns(table: DataFrame) -> list[str]:
@@ -322,15 +316,26 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master table imputed, encoded, labelled, leak-free, deduped and split 70/30."""
     ensure_checkpoint_dir(spark)
     # The preparation fits several statistics over the master table: store it once.
-    table, _ = training_table_from_master(master_table(spark, data_dir).checkpoint())
-    return table
+    master = master_table(spark, data_dir).checkpoint()
+    return training_table_from_master(master, fit_preparation(master))
 
 
 # ---------------------------------------------------------------- resumable stages
 
+def input_state(spark: SparkSession, data_dir: str) -> list[str]:
+    """Name, time, size and file count of every table in a folder; it changes with the data."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = []
+    for table in fs.listStatus(folder):
+        size = fs.getContentSummary(table.getPath())
+        state.append(f"{table.getPath()}|{table.getModificationTime()}|{size.getLength()}|{size.getFileCount()}")
+    return sorted(state)
+
+
 def run_folder(spark: SparkSession, data_dir: str, tag: str = "") -> str:
-    """The stage folder of one input: reruns on the same input resume there."""
-    digest = hashlib.sha1(f"{data_dir.rstrip('/')}|{tag}".encode()).hexdigest()[:16]
+    """The stage folder of one state of the input: reruns resume there, changed data start anew."""
+    digest = hashlib.sha1("\n".join([*input_state(spark, data_dir), tag]).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/natalis/runs/{digest}"
 
 
@@ -362,11 +367,10 @@ def run_selection(spark: SparkSession, data_dir: str, tag: str = "",
     m = stage(spark, f"{root}/master", master)
     prep_path = f"{root}/preparation"
     if not _done(spark, prep_path):
-        table, prep = training_table_from_master(m)
-        spark.createDataFrame([(json.dumps(prep),)], "prep string").coalesce(1) \
+        spark.createDataFrame([(json.dumps(fit_preparation(m)),)], "prep string").coalesce(1) \
             .write.mode("overwrite").parquet(prep_path)
     prep = json.loads(spark.read.parquet(prep_path).first()[0])
-    t = stage(spark, f"{root}/training_table", lambda: training_table_from_master(m)[0])
+    t = stage(spark, f"{root}/training_table", lambda: training_table_from_master(m, prep))
     feats = feature_columns(t)
     key = [*ID_COLUMNS, "anio"]
     train = t.filter(F.col("split") == "train").withColumnRenamed(LABEL, "y")
@@ -381,7 +385,8 @@ def run_selection(spark: SparkSession, data_dir: str, tag: str = "",
         model = mdl.fit(name, prepare(train, feats, fills, "y", key).checkpoint(),
                         mdl.ModelSettings(), key)
         mdl.save_fitted(model, model_path, {"threshold": threshold, "features": feats,
-                                            "fills": fills, "preparation": prep})
+                                            "fills": fills, "preparation": prep,
+                                            "settings": asdict(mdl.ModelSettings())})
     model, extra = mdl.load_fitted(model_path)
 
     def scored():

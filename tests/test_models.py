@@ -57,13 +57,53 @@ def test_save_and_load_keep_scores(spark, tmp_path, name):
     assert extra["threshold"] == 0.4 and all(abs(a[k] - b[k]) < 1e-12 for k in a)
 
 
-def test_fit_is_deterministic(spark):
+def test_scores_do_not_depend_on_input_layout(spark):
+    from natalis.plans.modeling import prepare
+    key = ["caseid", "anio"]
+    rnd = random.Random(3)
+    rows = [(f"k{i}", 2023, int(rnd.random() < 0.3), rnd.gauss(0, 1), rnd.gauss(0, 1)) for i in range(400)]
+    df = spark.createDataFrame(rows, "caseid string, anio int, y int, a double, b double")
+    scores = []
+    for parts in (1, 7):
+        ready = prepare(df.repartition(parts), ["a", "b"], {}, "y", key)
+        model = mdl.fit(mdl.SHALLOW, ready, FAST, key)
+        scores.append({r["caseid"]: r["probability"] for r in model.transform(ready).collect()})
+    assert scores[0] == pytest.approx(scores[1], abs=1e-12)
+
+
+def test_each_forest_sample_is_balanced(spark):
+    df = _frame(spark)
+    pos, neg = mdl.class_counts(df)
+    bags = mdl.balanced_samples(df, pos, neg, ["caseid", "anio"], FAST)
+    rows = bags.groupBy("_bag", "label").agg(F.count("*").alias("n"), F.countDistinct("caseid").alias("d")).collect()
+    assert len(rows) == 2 * FAST.forest_bags and {(r["n"], r["d"]) for r in rows} == {(pos, pos)}
+
+
+def test_last_staged_probability_is_the_models_own(spark):
     df = _frame(spark)
-    one = mdl.fit(mdl.SHALLOW, df, FAST, ["caseid", "anio"]).transform(df)
-    two = mdl.fit(mdl.SHALLOW, df.repartition(3), FAST, ["caseid", "anio"]).transform(df)
-    a = {r["caseid"]: r["probability"] for r in one.collect()}
-    b = {r["caseid"]: r["probability"] for r in two.collect()}
-    assert a.keys() == b.keys()
+    model = mdl.fit(mdl.WIDE, df, FAST, ["caseid", "anio"])
+    want = {r["caseid"]: r["probability"] for r in model.transform(df).collect()}
+    staged = {r["caseid"]: r["staged"] for r in mdl.staged_probabilities(model, df).collect()}
+    assert {len(s) for s in staged.values()} == {FAST.wide_rounds}
+    assert {k: s[-1] for k, s in staged.items()} == pytest.approx(want, abs=1e-9)
+
+
+@pytest.mark.parametrize("values, limit, want", [
+    ([1, 3, 2, 2, 2, 9], 6, 2),      # a better round after the end does not count
+    ([1, 3, 2, 2, 4, 1, 1], 9, None),  # undecided: more rounds are needed
+    ([1, 3, 2, 2, 4, 1, 1], 7, 5),   # the limit ends boosting
+    ([2, 2, 2, 2], 9, 1),            # ties go to the first round
+])
+def test_boosting_stops_after_rounds_without_gain(values, limit, want):
+    assert mdl.stopping_round(values, 3, limit) == want
+
+
+def test_prolonged_fit_repeats_its_first_rounds(spark):
+    from dataclasses import replace
+    df = _frame(spark)
+    short, long = (mdl.fit(mdl.SHALLOW, df, replace(FAST, shallow_rounds=n), ["caseid", "anio"]) for n in (6, 12))
+    a, b = ({r["caseid"]: r["staged"][:6] for r in mdl.staged_probabilities(m, df).collect()} for m in (short, long))
+    assert all(a[k] == pytest.approx(b[k], abs=1e-12) for k in a)
 
 
 def test_leaderboard_format_and_best(spark):
@@ -80,6 +120,8 @@ def test_leaderboard_format_and_best(spark):
 
 
 def test_cross_validation_same_with_concurrent_fits(spark):
+    from dataclasses import replace
+
     from natalis.plans.modeling import cross_validate
     rnd = random.Random(5)
     rows = []
@@ -89,7 +131,7 @@ def test_cross_validation_same_with_concurrent_fits(spark):
     df = spark.createDataFrame(rows, "caseid string, anio int, y int, a double, b double")
     names = [mdl.LOGISTIC, mdl.SHALLOW]
     runs = [cross_validate(df, ["a", "b"], ["caseid", "anio"], names=names, k=3,
-                           settings=FAST, parallelism=p)[0] for p in (1, 4)]
+                           settings=replace(FAST, parallelism=p))[0] for p in (1, 4)]
     serial, concurrent = ({(r["modelo"], r["fold"]): tuple(r)[2:] for r in m.collect()} for m in runs)
     assert serial.keys() == concurrent.keys() and len(serial) == 6
     for key, vals in serial.items():
