@@ -50,7 +50,7 @@ class ModelSettings:
     sample rows part by part, so the number belongs to the model: it never follows from the
     row count. Raise it for large tables, so that each part fits an executor core.
     """
-    partitions: int = 4
+    partitions: int = 1
     patience: int = 50
     parallelism: int = 8
     logistic_c: float = 0.1
