@@ -7,30 +7,27 @@ from pyspark.sql import functions as F
 
 from natalis.plans.modules import build_module
 from natalis.session import new_table_path
-from natalis.sources.sinks import replace_partition, write_partitioned
+from natalis.sources.versions import read_waves, replace_waves
 
 
-def refresh_module_wave(spark: SparkSession, data_dir: str, table_path: str, wave: int,
+def refresh_module_wave(spark: SparkSession, data_dir: str, table: str, wave: int,
                         module: str = "module_household_roster") -> DataFrame:
-    """Replace only partition ``anio = wave`` of the written module table at ``table_path``.
+    """Replace only ``anio = wave`` of the module table stored at ``table``.
 
-    The new rows are built from that wave's input rows only (the wave filter
-    reaches the Parquet scans). Other waves' files are not touched; a rerun
-    writes the same partition again.
+    The new rows are built from that wave's input rows only (the wave filter reaches the
+    Parquet scans) and published in one step; other waves' files are not touched.
     """
-    rows = build_module(spark, data_dir, module).filter(F.col("anio") == wave)
-    replace_partition(rows, table_path)
-    return spark.read.parquet(table_path)
+    replace_waves(build_module(spark, data_dir, module).filter(F.col("anio") == wave), table, [wave])
+    return read_waves(spark, table)
 
 
 def refresh_wave(spark: SparkSession, data_dir: str, wave: int | None = None) -> DataFrame:
     """Write the roster module for all waves, then rebuild one wave in place (the newest
     by default) and return the whole table."""
     module = "module_household_roster"
-    path = new_table_path(spark, module)
+    table = new_table_path(spark, module)
     full = build_module(spark, data_dir, module)
-    write_partitioned(full, path)
+    replace_waves(full, table)
     if wave is None:
-        wave = spark.read.parquet(path).agg(F.max("anio")).first()[0]
-    out = refresh_module_wave(spark, data_dir, path, wave, module)
-    return out.select(*full.columns)
+        wave = read_waves(spark, table).agg(F.max("anio")).first()[0]
+    return refresh_module_wave(spark, data_dir, table, wave, module).select(*full.columns)

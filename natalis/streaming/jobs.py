@@ -13,6 +13,7 @@ from natalis.plans.frames import BIRTH_KEY
 from natalis.plans.indicators import HOUSEHOLD_COLUMNS, HOUSEHOLD_VERSION_ORDER
 from natalis.session import work_root
 from natalis.sources.tables import read_table
+from natalis.sources.versions import read_waves, replace_waves
 from natalis.streaming.common import run_until_caught_up, stream_table
 
 
@@ -62,7 +63,8 @@ def stream_household_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The stream's state holds the winning version per (hhid, wave) -- latest
     interview, then larger weight and latitude -- so arrival order does not
-    matter. Each micro-batch rewrites only the waves it touched.
+    matter. Each micro-batch rewrites only the waves it touched and publishes them in one step,
+    so a batch repeated after a stop merges into a whole table.
     """
     root = stream_folder(spark, data_dir, "household_upsert")
     target = f"{root}/target"
@@ -80,18 +82,10 @@ def stream_household_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         batch = batch.checkpoint()
         waves = [r["anio"] for r in batch.select("anio").distinct().collect()]
         if waves:
-            try:
-                old = spark_b.read.parquet(target).filter(F.col("anio").isin(*waves))
-                keep = old.join(batch.select("hhid", "anio"), ["hhid", "anio"], "left_anti")
-                merged = keep.unionByName(batch)
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-                merged = batch
-            # Materialise before replacing the partitions it was read from.
-            merged = merged.checkpoint()
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("anio").parquet(target))
+            old = read_waves(spark_b, target, waves)
+            if old is not None:
+                batch = old.join(batch.select("hhid", "anio"), ["hhid", "anio"], "left_anti").unionByName(batch)
+            replace_waves(batch, target)
 
     from natalis.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
@@ -99,8 +93,7 @@ def stream_household_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
          .option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
     run_until_caught_up(q)
-    out = spark.read.parquet(target)
-    return out.select(*HOUSEHOLD_COLUMNS)
+    return read_waves(spark, target).select(*HOUSEHOLD_COLUMNS)
 
 
 def stream_low_weight_rates(spark: SparkSession, data_dir: str) -> DataFrame:

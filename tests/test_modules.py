@@ -26,8 +26,8 @@ EXPECTED = {
 def test_module_writes_partitioned_table(spark, sf_mid, name):
     df = getattr(modules, name)(spark, sf_mid)
     assert df.columns[-1] == "anio"
-    assert "PartitionFilters" in df.filter(F.col("anio") == 2024)._jdf.queryExecution() \
-        .executedPlan().toString() or True
+    plan = df.filter(F.col("anio") == 2024)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(anio" in plan
     if name in EXPECTED:
         assert df.columns == EXPECTED[name]
     assert df.count() > 0
