@@ -11,7 +11,10 @@ Texts are compared as UTF-8 bytes, at every position and over the whole corpus:
    sends one segment for each block.
 4. Where different segments share a key, their bytes go into a run-compressed index that finds
    equal strings among them (``run_index``); all but the earliest are repeats.
-5. The repeats of each block are united and cut out of its texts.
+5. A key with more than ``CROWD`` different segments, as where a common passage is followed by
+   different text, would outgrow one index. Its strings meet one by one instead, by a 128-bit hash
+   of their bytes, and each block sends only the first of equal strings.
+6. The repeats of each block are united and cut out of its texts.
 
 Earlier means a smaller document id, or the same id and an earlier start; what is removed
 doesn't change what counts as a repeat.
@@ -42,10 +45,13 @@ LENGTH = 100
 GRAM = 24
 BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20
+CROWD = 64
+STRINGS_AT_ONCE = 1 << 20
 NO_ID = np.iinfo(np.int64).max
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_ODD), -1, 1 << 64))
+_ODD_2 = np.uint64(0xD1342543DE82EF95)
 _BYTE_HASH = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
 
 
@@ -154,7 +160,21 @@ def segments(data: np.ndarray, ends: np.ndarray, length: int = LENGTH, gram: int
             "start": (start - first[doc]).astype(np.uint32), "run": (stop - start).astype(np.uint8)}
 
 
+def string_hashes(data: np.ndarray, length: int, odd: np.uint64) -> np.ndarray:
+    """A hash of the ``length`` bytes from each position on."""
+    n = len(data)
+    power, back = np.full(n + 1, odd), np.full(n + 1, np.uint64(pow(int(odd), -1, 1 << 64)))
+    power[0] = back[0] = 1
+    np.multiply.accumulate(power, out=power)
+    np.multiply.accumulate(back, out=back)
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(_BYTE_HASH[data] * power[:n], out=total[1:])
+    hashed = (total[length:] - total[:-length]) * back[:n - length + 1]
+    return hashed ^ hashed >> np.uint64(29)
+
+
 _SEGMENT = {"key": "u8", "content": "u8", "doc_id": "i8", "block": "i8", "doc": "u4", "start": "u4", "run": "u1"}
+_STRING = {"hash": "u8", "hash_2": "u8", "doc_id": "i8", "doc": "u4", "start": "u4"}
 _REPEAT = {"doc": "u4", "start": "u4", "end": "u4"}
 
 
@@ -175,7 +195,12 @@ def _repeats_by_block(block: np.ndarray, **spans: np.ndarray) -> list[dict]:
             for b, i, j in zip(blocks, at, np.r_[at[1:], len(order)])]
 
 
-def _cut_block(n_buckets: int, length: int):
+_WANTED = {"key": "u8", "doc": "u4", "start": "u4", "run": "u1"}
+_CUT = pa.schema([("bucket", pa.int64()), ("segments", pa.binary()), ("block", pa.int64()), ("repeats", pa.binary()),
+                  ("wanted", pa.binary()), ("crowded", pa.int64())])
+
+
+def _cut_block(n_buckets: int, length: int, crowd: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -189,28 +214,37 @@ def _cut_block(n_buckets: int, length: int):
                 if len(again["key"]):
                     found = _repeats_by_block(np.full(len(again["key"]), row["block"]), doc=again["doc"], start=again["start"],
                                               end=again["start"] + again["run"].astype(np.int64) + length - 1)
-                    rows.append({"bucket": row["block"] % n_buckets, "segments": None, **found[0]})
+                    rows.append({"bucket": row["block"] % n_buckets, **found[0]})
                 s = {k: v[first] for k, v in s.items()} | {"doc_id": ids[first]}
+                # Segments of a crowded key stay here; where other blocks' segments meet, only the key is told.
+                keys, which, size = np.unique(s["key"], return_inverse=True, return_counts=True)
+                many = size > crowd
+                if many.any():
+                    own = many[which]
+                    rows.append({"bucket": row["block"] % n_buckets, "block": row["block"],
+                                 "wanted": _pack(**{k: s[k][own].astype(t) for k, t in _WANTED.items()})})
+                    rows += [{"bucket": int(k) % n_buckets, "crowded": int(k.view(np.int64))} for k in keys[many]]
+                    s = {k: v[~own] for k, v in s.items()}
                 s["block"] = np.full(len(s["key"]), row["block"])
                 bucket = (s["key"] % np.uint64(n_buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 buckets, at = np.unique(bucket[order], return_index=True)
-                rows += [{"bucket": int(b), "segments": _pack(**{k: s[k][order[i:j]].astype(t) for k, t in _SEGMENT.items()}),
-                          "block": None, "repeats": None} for b, i, j in zip(buckets, at, np.r_[at[1:], len(order)])]
-                yield pa.RecordBatch.from_pylist(rows, pa.schema(
-                    [("bucket", pa.int64()), ("segments", pa.binary()), ("block", pa.int64()), ("repeats", pa.binary())]))
+                rows += [{"bucket": int(b), "segments": _pack(**{k: s[k][order[i:j]].astype(t) for k, t in _SEGMENT.items()})} for b, i, j in zip(buckets, at, np.r_[at[1:], len(order)])]
+                yield pa.RecordBatch.from_pylist(rows, _CUT)
 
     return cut
 
 
-_MET = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("repeats", pa.binary()), ("wanted", pa.binary())])
-_WANTED = {"key": "u8", "doc": "u4", "start": "u4", "run": "u1"}
+_MET = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("repeats", pa.binary()), ("wanted", pa.binary()), ("singly", pa.bool_())])
 
 
-def _meet(length: int):
+def _meet(length: int, crowd: int):
     def meet(table: pa.Table) -> pa.Table:
-        """Compare the segments of one bucket: repeats as a whole, and those whose bytes are wanted."""
-        out = [{"block": b, "repeats": r} for b, r in zip(table.column("block").to_pylist(), table.column("repeats").to_pylist()) if r]
+        """Compare the segments of one bucket: repeats as a whole, and those whose bytes are wanted,
+        for an index or, with crowded keys, string by string (``singly``)."""
+        known = table.select(["block", "repeats", "wanted"]).filter(table.column("block").is_valid())
+        out = [r | {"singly": r["wanted"] is not None} for r in known.to_pylist()]
+        crowded = table.column("crowded").drop_null().to_numpy().view(np.uint64)
         parts = [_unpack(p, **_SEGMENT) for p in table.column("segments").to_pylist() if p]
         if parts:
             s = _join_columns(parts)
@@ -224,55 +258,111 @@ def _meet(length: int):
             new_key = np.r_[True, key[1:] != key[:-1]]
             differs = np.r_[False, (content[1:] != content[:-1]) & ~new_key[1:]]
             group = np.cumsum(new_key) - 1
-            open_ = order[np.bincount(group[differs], minlength=group[-1] + 1)[group] > 0]
-            open_ = open_[np.argsort(s["block"][open_], kind="stable")]
-            blocks, at = np.unique(s["block"][open_], return_index=True)
-            out += [{"block": int(b), "wanted": _pack(**{k: s[k][open_[i:j]].astype(t) for k, t in _WANTED.items()})}
-                    for b, i, j in zip(blocks, at, np.r_[at[1:], len(open_)])]
+            differ = np.bincount(group[differs], minlength=group[-1] + 1) > 0
+            elsewhere = np.isin(key[new_key], crowded)
+            singly = elsewhere | differ & (np.bincount(group) > crowd)
+            for alone, chosen in ((True, singly), (False, differ & ~singly)):
+                open_ = order[chosen[group]]
+                open_ = open_[np.argsort(s["block"][open_], kind="stable")]
+                blocks, at = np.unique(s["block"][open_], return_index=True)
+                out += [{"block": int(b), "wanted": _pack(**{k: s[k][open_[i:j]].astype(t) for k, t in _WANTED.items()}), "singly": alone}
+                        for b, i, j in zip(blocks, at, np.r_[at[1:], len(open_)])]
         bucket = table.column("bucket")[0].as_py()
-        return pa.Table.from_pylist([{"bucket": bucket, "repeats": None, "wanted": None} | r for r in out], _MET)
+        return pa.Table.from_pylist([{"bucket": bucket} | r for r in out], _MET)
 
     return meet
 
 
-def _fetch(length: int):
+_FETCHED = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("places", pa.binary()), ("data", pa.binary()),
+                      ("repeats", pa.binary())])
+
+
+def _bytes_of(stored: _Block, w: dict[str, np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some segments one after another, and the size of each."""
+    size = w["run"].astype(np.int64) + length - 1
+    begin = stored.starts[w["doc"]] + w["start"]
+    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    return stored.data[np.repeat(begin, size) + within], size
+
+
+def _single_strings(stored: _Block, block: int, w: dict[str, np.ndarray], n_buckets: int, length: int) -> Iterator[dict]:
+    """The strings of some segments by their hash, the first of equal ones only; the others are repeats."""
+    data, size = _bytes_of(stored, w, length)
+    run = w["run"].astype(np.int64)
+    step = np.arange(run.sum()) - np.repeat(np.cumsum(run) - run, run)
+    at = np.repeat(np.cumsum(size) - size, run) + step
+    doc = np.repeat(w["doc"], run)
+    s = {"hash": string_hashes(data, length, _ODD)[at], "hash_2": string_hashes(data, length, _ODD_2)[at],
+         "doc_id": stored.doc_ids[doc], "doc": doc, "start": np.repeat(w["start"], run) + step}
+    first = _is_first([s["hash"], s["hash_2"]], s["doc_id"], s["start"])
+    again = _joined(np.full(len(doc), block), doc, s["start"], ~first, length)
+    # Buckets below 0 hold single strings.
+    bucket = -1 - (s["hash"] % np.uint64(n_buckets)).astype(np.int64)
+    yield from ({"bucket": int(bucket[0]), **r} for r in again)
+    order = np.flatnonzero(first)
+    order = order[np.argsort(bucket[order], kind="stable")]
+    buckets, at = np.unique(bucket[order], return_index=True)
+    for b, i, j in zip(buckets, at, np.r_[at[1:], len(order)]):
+        yield {"bucket": int(b), "block": block, "places": _pack(**{k: s[k][order[i:j]].astype(t) for k, t in _STRING.items()})}
+
+
+def _fetch(n_buckets: int, length: int):
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes of wanted segments, by block and bucket."""
+        """The bytes of wanted segments, by block and bucket, or the hashes of their strings."""
         for batch in batches:
             for row in batch.to_pylist():
                 stored, rows = _Block(row["path"]), []
                 for own in row["wanted"]:
-                    w = _unpack(own["wanted"], **_WANTED)
-                    size = w["run"].astype(np.int64) + length - 1
-                    begin = stored.starts[w["doc"]] + w["start"]
-                    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-                    rows.append({"bucket": own["bucket"], "block": row["block"], "places": _pack(
-                        doc_id=stored.doc_ids[w["doc"]], doc=w["doc"], start=w["start"], run=w["run"]),
-                        "data": stored.data[np.repeat(begin, size) + within].tobytes()})
-                yield pa.RecordBatch.from_pylist(rows, pa.schema(
-                    [("bucket", pa.int64()), ("block", pa.int64()), ("places", pa.binary()), ("data", pa.binary())]))
+                    if not own["singly"]:
+                        w = _unpack(own["wanted"], **_WANTED)
+                        rows.append({"bucket": own["bucket"], "block": row["block"], "places": _pack(
+                            doc_id=stored.doc_ids[w["doc"]], doc=w["doc"], start=w["start"], run=w["run"]),
+                            "data": _bytes_of(stored, w, length)[0].tobytes()})
+                alone = [_unpack(own["wanted"], **_WANTED) for own in row["wanted"] if own["singly"]]
+                if alone:
+                    w = _join_columns(alone)
+                    # Equal strings have equal keys, so keys can be taken in turns.
+                    turns = int(w["run"].sum(dtype=np.int64)) // STRINGS_AT_ONCE + 1
+                    turn = w["key"] // np.uint64(n_buckets) % np.uint64(turns)
+                    for i in np.unique(turn):
+                        rows += _single_strings(stored, row["block"], {k: v[turn == i] for k, v in w.items()}, n_buckets, length)
+                yield pa.RecordBatch.from_pylist(rows, _FETCHED)
 
     return fetch
 
 
+def _joined(block: np.ndarray, doc: np.ndarray, start: np.ndarray, again: np.ndarray, length: int) -> list[dict]:
+    """Repeated strings by block; those that follow on each other are one repeat."""
+    block, doc, start = block[again], doc[again], start[again].astype(np.int64)
+    order = np.lexsort((start, doc, block))
+    block, doc, start = block[order], doc[order], start[order]
+    head = np.r_[True, (block[1:] != block[:-1]) | (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)][:len(start)]
+    tail = np.r_[head[1:], True][:len(start)]
+    return _repeats_by_block(block[head], doc=doc[head], start=start[head], end=start[tail] + length)
+
+
 def _search(length: int):
     def search(table: pa.Table) -> pa.Table:
-        """Repeats among the differing segments of one bucket, through a run-compressed index."""
-        parts = [_unpack(p, doc_id="i8", doc="u4", start="u4", run="u1") for p in table.column("places").to_pylist()]
-        block = np.repeat(table.column("block").to_numpy(), [len(p["doc"]) for p in parts])
-        s = _join_columns(parts)
-        data = np.frombuffer(b"".join(table.column("data").to_pylist()), np.uint8)
-        bounds = np.r_[0, np.cumsum(s["run"].astype(np.int64) + length - 1)]
-        string, at, group = RunIndex(data, bounds, length).long_matches(length)
-        start = s["start"][string].astype(np.int64) + at
-        again = ~_is_first([group], s["doc_id"][string], start)
-        string, start = string[again], start[again]
-        order = np.lexsort((start, string))
-        string, start = string[order], start[order]
-        head = np.r_[True, (string[1:] != string[:-1]) | (start[1:] != start[:-1] + 1)] if len(string) else np.zeros(0, bool)
-        tail = np.r_[head[1:], True] if len(string) else head
-        found = _repeats_by_block(block[string[head]], doc=s["doc"][string[head]], start=start[head], end=start[tail] + length)
-        return pa.Table.from_pylist(found, pa.schema([("block", pa.int64()), ("repeats", pa.binary())]))
+        """Repeats among the differing segments of one bucket, through a run-compressed index, or
+        among single strings by their hashes."""
+        out = table.select(["block", "repeats"]).filter(table.column("repeats").is_valid()).to_pylist()
+        table = table.filter(table.column("places").is_valid())
+        if len(table):
+            singly = table.column("bucket")[0].as_py() < 0
+            kinds = _STRING if singly else {"doc_id": "i8", "doc": "u4", "start": "u4", "run": "u1"}
+            parts = [_unpack(p, **kinds) for p in table.column("places").to_pylist()]
+            block = np.repeat(table.column("block").to_numpy(), [len(p["doc"]) for p in parts])
+            s = _join_columns(parts)
+            if singly:
+                string, start, groups = np.arange(len(block)), s["start"], [s["hash"], s["hash_2"]]
+            else:
+                data = np.frombuffer(b"".join(table.column("data").to_pylist()), np.uint8)
+                bounds = np.r_[0, np.cumsum(s["run"].astype(np.int64) + length - 1)]
+                string, at, group = RunIndex(data, bounds, length).long_matches(length)
+                start, groups = s["start"][string].astype(np.int64) + at, [group]
+            again = ~_is_first(groups, s["doc_id"][string], start)
+            out += _joined(block[string], s["doc"][string], start, again, length)
+        return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("repeats", pa.binary())]))
 
     return search
 
@@ -301,7 +391,8 @@ def _result(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
-                   block_bytes: int = BLOCK_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+                   block_bytes: int = BLOCK_BYTES, bucket_bytes: int = BUCKET_BYTES,
+                   crowd: int = CROWD) -> DataFrame:
     """One row per document: its id, ``n_bytes``, the removed ``spans`` (byte offsets, end exclusive)
     and the ``kept`` bytes."""
     spark = documents.sparkSession
@@ -309,15 +400,16 @@ def remove_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     blocks = store_blocks(documents, folder, doc_id=doc_id, text=text, block_bytes=block_bytes)
     n_buckets = int(blocks.agg(F.sum("n_bytes")).first()[0] or 0) // bucket_bytes + 1
     cut = spread(blocks).mapInArrow(
-        _cut_block(n_buckets, length), "bucket long, segments binary, block long, repeats binary")
+        _cut_block(n_buckets, length, crowd),
+        "bucket long, segments binary, block long, repeats binary, wanted binary, crowded long")
     met = f"{folder}/met"
-    (cut.groupBy("bucket").applyInArrow(_meet(length), "bucket long, block long, repeats binary, wanted binary")
+    (cut.groupBy("bucket").applyInArrow(_meet(length, crowd), "bucket long, block long, repeats binary, wanted binary, singly boolean")
      .write.parquet(met))
     met = spark.read.parquet(met)
 
-    wanted = (met.filter("wanted IS NOT NULL").groupBy("block").agg(F.collect_list(F.struct("bucket", "wanted")).alias("wanted"))
+    wanted = (met.filter("wanted IS NOT NULL").groupBy("block").agg(F.collect_list(F.struct("bucket", "wanted", "singly")).alias("wanted"))
               .join(blocks, "block").select("block", "path", "wanted"))
-    strings = wanted.mapInArrow(_fetch(length), "bucket long, block long, places binary, data binary")
+    strings = wanted.mapInArrow(_fetch(n_buckets, length), "bucket long, block long, places binary, data binary, repeats binary")
     found = strings.groupBy("bucket").applyInArrow(_search(length), "block long, repeats binary")
     repeats = (met.filter("repeats IS NOT NULL").select("block", "repeats").unionByName(found)
                .groupBy("block").agg(F.collect_list("repeats").alias("repeats")))

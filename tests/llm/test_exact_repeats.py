@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from natalis.llm import exact_repeats
 from natalis.llm.exact_repeats import remove_repeats
 from natalis.llm.run_index import RunIndex
 
@@ -45,16 +46,38 @@ def expected(docs, length=100):
     return sorted(out)
 
 
-@pytest.mark.parametrize("block", [1 << 20, 3000])
-def test_equals_a_search_of_every_string(spark, block):
+@pytest.mark.parametrize("block, crowd", [(1 << 20, 64), (3000, 64), (1 << 20, 2), (3000, 2), (3000, 0)])
+def test_equals_a_search_of_every_string(spark, block, crowd):
     docs = make_documents()
     table = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, spans string").repartition(3)
-    rows = remove_repeats(table, block_bytes=block, bucket_bytes=20_000).collect()
+    rows = remove_repeats(table, block_bytes=block, bucket_bytes=20_000, crowd=crowd).collect()
     found = sorted((str(r.doc_id), r.n_bytes, sum(s.end - s.start for s in r.spans), bytes(r.kept)) for r in rows)
     assert found == expected(docs)
     assert remove_repeats(table.limit(0)).count() == 0
 
 
+def test_passage_followed_by_different_texts_is_spread(spark, monkeypatch):
+    pick = random.Random(4)
+    passage, other = ("".join(pick.choices("abcdefgh ", k=n)) for n in (400, 200_000))
+    docs = [(i, other[i * 90:i * 90 + 90] + passage + other[-i * 90 - 90:][:90]) for i in range(1000)]
+
+    def bounded(build):
+        def built(*settings):
+            work = build(*settings)
+
+            def checked(table):
+                assert table.nbytes < 60_000, "one group holds a large part of the texts"
+                return work(table)
+            return checked
+        return built
+
+    for step in ("_meet", "_search"):
+        monkeypatch.setattr(exact_repeats, step, bounded(getattr(exact_repeats, step)))
+    rows = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"), block_bytes=100_000, bucket_bytes=10_000).collect()
+    found = sorted((str(r.doc_id), r.n_bytes, sum(s.end - s.start for s in r.spans), bytes(r.kept)) for r in rows)
+    assert found == expected(docs)
+
+
 @pytest.mark.parametrize("length", [5, 8, 100])
 def test_index_groups_equal_substrings(length):
     pick = random.Random(length)
