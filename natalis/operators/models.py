@@ -3,9 +3,9 @@
 * ``Regresión Logística`` -- L1 logistic regression on features divided by their
   population standard deviation, class-balanced weights, ``regParam = 1 / (C n)``
   so the penalty matches an inverse-regularisation ``C`` on the weighted loss sum.
-* ``Balanced RF`` -- the mean of forests, each grown on all minority rows plus an
-  equal-size majority sample drawn without replacement (one sample per bag; all samples
-  are drawn in one pass and the forests fitted side by side).
+* ``Balanced RF`` -- a forest whose trees are each grown on all minority rows plus an
+  equal-size majority sample of their own, drawn without replacement (all samples are drawn
+  in one pass and the trees grown side by side).
 * ``XGBoost`` -- shallow boosted trees: 500 rounds, rate 0.05, depth 4, row and
   feature sampling 0.6, positives weighted ``sqrt(neg / pos)``.
 * ``LightGBM`` -- wider boosted trees: 300 rounds, rate 0.1, depth 5, at least
@@ -31,7 +31,7 @@ from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, Lo
 from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalis.operators.evaluation import areas, pr_curve
@@ -57,7 +57,7 @@ class ModelSettings:
     logistic_max_iter: int = 6000
     logistic_tol: float = 1e-4
     forest_trees: int = 600
-    forest_bags: int = 10
+    forest_bags: int = 600
     forest_depth: int = 8
     forest_min_leaf: int = 5
     shallow_rounds: int = 500
@@ -131,18 +131,48 @@ class FittedModel:
         return [float(v) for v in m.featureImportances.toArray()]
 
 
+def _sample_limits(negatives: DataFrame, drawn: int, neg: int, hashes: Column, n_bags: int) -> list[int]:
+    """Per bag the ``drawn``-th smallest hash of the negatives."""
+    if drawn == 0:
+        return [-(1 << 63)] * n_bags
+    # Hashes are spread evenly, so those above a little more than the wanted share needn't be
+    # ranked; should a bag fall short all the same, every hash is.
+    share = (drawn + 10 * math.sqrt(drawn) + 20) / neg
+    for top in (min((1 << 63) - 1, int(share * 2.0 ** 64) - (1 << 63)), (1 << 63) - 1):
+        each = negatives.select(F.posexplode(hashes).alias("_bag", "_h")).filter(F.col("_h") <= F.lit(top))
+        ranked = rank_by_hash(each, ["_bag"], "_h", [], out="_r").filter(F.col("_r") == drawn)
+        limits = {r["_bag"]: r["_h"] for r in ranked.select("_bag", "_h").collect()}
+        if len(limits) == n_bags:
+            break
+    return [limits[b] for b in range(n_bags)]
+
+
 def balanced_samples(rows: DataFrame, pos: int, neg: int, key: Sequence[str],
                      settings: ModelSettings) -> DataFrame:
-    """Per bag (``_bag``): all positives and as many negatives, drawn without replacement."""
-    s, columns = settings, ["label", "features"]
+    """Adds ``_bags``, the samples a row belongs to: each has all positives and as many negatives,
+    drawn without replacement. Rows are stored once, however many samples there are."""
+    s = settings
     ensure_checkpoint_dir(rows.sparkSession)
-    draws = F.array(*[seeded_hash(s.seed + b, *key) for b in range(s.forest_bags)])
-    negatives = rows.filter("label = 0").select(*key, *columns, F.posexplode(draws).alias("_bag", "_h"))
-    drawn = rank_by_hash(negatives, ["_bag"], "_h", key, out="_r").filter(F.col("_r") <= min(pos, neg))
-    every_bag = F.explode(F.sequence(F.lit(0), F.lit(s.forest_bags - 1))).alias("_bag")
-    return (rows.filter("label = 1").select(*key, *columns, every_bag)
-            .unionByName(drawn.select(*key, *columns, "_bag"))
-            .repartition(s.partitions, *key).sortWithinPartitions("_bag", *key).checkpoint())
+    hashes = F.array(*[seeded_hash(s.seed + b, *key) for b in range(s.forest_bags)])
+    limits = _sample_limits(rows.filter("label = 0"), min(pos, neg), neg, hashes, s.forest_bags)
+    every = F.sequence(F.lit(0), F.lit(s.forest_bags - 1))
+    within = F.zip_with(hashes, F.lit(limits), lambda h, limit: h <= limit)
+    drawn = F.filter(F.zip_with(every, within, lambda b, own: F.when(own, b)), lambda b: b.isNotNull())
+    return (rows.select(*key, "label", "features", F.when(F.col("label") == 1, every).otherwise(drawn).alias("_bags"))
+            .repartition(s.partitions, *key).sortWithinPartitions(*key).checkpoint())
+
+
+def _one_forest(forests: Sequence[RandomForestClassificationModel]) -> RandomForestClassificationModel:
+    """All trees of forests of one size as one forest; its probability is the mean of theirs."""
+    jvm, gateway = SparkSession.getActiveSession()._jvm, SparkSession.getActiveSession().sparkContext._gateway
+    kinds = jvm.org.apache.spark.ml.classification
+    trees = [tree for f in forests for tree in f._java_obj.trees()]
+    own = gateway.new_array(kinds.DecisionTreeClassificationModel, len(trees))
+    for i, tree in enumerate(trees):
+        own[i] = tree
+    first = forests[0]
+    return first._copyValues(RandomForestClassificationModel(kinds.RandomForestClassificationModel(
+        first.uid, own, first.numFeatures, first.numClasses)), {first.numTrees: len(trees)})
 
 
 def fit(name: str, train: DataFrame, settings: ModelSettings, key: Sequence[str]) -> FittedModel:
@@ -172,11 +202,12 @@ def fit(name: str, train: DataFrame, settings: ModelSettings, key: Sequence[str]
                                         minInstancesPerNode=s.forest_min_leaf, bootstrap=False,
                                         featureSubsetStrategy="sqrt", maxBins=s.max_bins,
                                         seed=s.seed + b)
-            return rf.fit(samples.filter(F.col("_bag") == b))
+            # An array isn't written into generated code, so all samples share one compiled filter.
+            return rf.fit(samples.filter(F.arrays_overlap("_bags", F.array(F.lit(b)))))
 
         with ThreadPoolExecutor(s.parallelism) as pool:
-            bags = list(pool.map(grow, range(s.forest_bags)))
-        return FittedModel(name, bags=bags)
+            forests = list(pool.map(grow, range(s.forest_bags)))
+        return FittedModel(name, bags=[_one_forest(forests)])
     if name in (SHALLOW, WIDE):
         if name == SHALLOW:
             gbt = GBTClassifier(maxIter=s.shallow_rounds, stepSize=s.shallow_rate,

@@ -74,11 +74,28 @@ def test_scores_do_not_depend_on_input_layout(spark):
 def test_each_forest_sample_is_balanced(spark):
     df = _frame(spark)
     pos, neg = mdl.class_counts(df)
-    bags = mdl.balanced_samples(df, pos, neg, ["caseid", "anio"], FAST)
+    bags = mdl.balanced_samples(df, pos, neg, ["caseid", "anio"], FAST).withColumn("_bag", F.explode("_bags"))
     rows = bags.groupBy("_bag", "label").agg(F.count("*").alias("n"), F.countDistinct("caseid").alias("d")).collect()
     assert len(rows) == 2 * FAST.forest_bags and {(r["n"], r["d"]) for r in rows} == {(pos, pos)}
 
 
+def test_each_tree_has_a_sample_and_no_row_is_left_out(spark):
+    df, settings = _frame(spark), mdl.ModelSettings()
+    pos, neg = mdl.class_counts(df)
+    bags = mdl.balanced_samples(df, pos, neg, ["caseid", "anio"], settings)
+    assert bags.filter("size(_bags) = 0").count() == 0
+    assert bags.select(F.explode("_bags")).distinct().count() == settings.forest_trees
+
+
+def test_forest_is_the_mean_of_its_trees(spark):
+    df = _frame(spark)
+    forest = mdl.fit(mdl.FOREST, df, FAST, ["caseid", "anio"]).bags[0]
+    assert forest.getNumTrees == FAST.forest_trees
+    row = df.first()["features"]
+    mean = sum(t.predictProbability(row)[1] for t in forest.trees) / FAST.forest_trees
+    assert forest.predictProbability(row)[1] == pytest.approx(mean, abs=1e-12)
+
+
 def test_last_staged_probability_is_the_models_own(spark):
     df = _frame(spark)
     model = mdl.fit(mdl.WIDE, df, FAST, ["caseid", "anio"])
