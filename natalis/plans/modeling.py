@@ -65,6 +65,15 @@ def fitted_fills(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
     return {r["column_name"]: float(r["fill_value"]) for r in rows}
 
 
+def assembled(df: DataFrame, features: Sequence[str], fills: dict[str, float],
+              label: str = "y", key: Sequence[str] = BIRTH_KEY) -> DataFrame:
+    """Fill and assemble rows where they are: all that scoring needs."""
+    filled = df.select(*key, F.col(label).cast("double").alias("label"),
+                       *[F.coalesce(F.col(c).cast("double"), F.lit(fills.get(c, 0.0))).alias(c)
+                         for c in features])
+    return mdl.assemble(filled, features).select(*key, "label", "features")
+
+
 def prepare(df: DataFrame, features: Sequence[str], fills: dict[str, float],
             label: str = "y", key: Sequence[str] = BIRTH_KEY,
             partitions: int = mdl.ModelSettings.partitions) -> DataFrame:
@@ -73,10 +82,7 @@ def prepare(df: DataFrame, features: Sequence[str], fills: dict[str, float],
     Rows are hash-partitioned by key and sorted within partitions, so seeded sampling inside
     the learners sees the same rows in the same places on every run and at every input layout.
     """
-    filled = df.select(*key, F.col(label).cast("double").alias("label"),
-                       *[F.coalesce(F.col(c).cast("double"), F.lit(fills.get(c, 0.0))).alias(c)
-                         for c in features])
-    out = mdl.assemble(filled, features).select(*key, "label", "features")
+    out = assembled(df, features, fills, label, key)
     return out.repartition(partitions, *key).sortWithinPartitions(*key)
 
 
@@ -88,7 +94,7 @@ def _train_test(spark: SparkSession, data_dir: str):
     fills = fitted_fills(train, MODEL_FEATURES)
     # Learners pass over their input many times: start them from stored rows.
     return (prepare(train, MODEL_FEATURES, fills).checkpoint(),
-            prepare(test, MODEL_FEATURES, fills).checkpoint())
+            assembled(test, MODEL_FEATURES, fills).checkpoint())
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, name: str,
@@ -166,8 +172,9 @@ def prepared_folds(frame: DataFrame, features: Sequence[str], key: Sequence[str]
     def split(f: int) -> tuple[DataFrame, DataFrame]:
         rest = folds.filter(F.col("fold") != f)
         fills = fitted_fills(rest, features)
-        return tuple(prepare(part, features, fills, label, key, settings.partitions).checkpoint()
-                     for part in (rest, folds.filter(F.col("fold") == f)))
+        held_out = folds.filter(F.col("fold") == f)
+        return (prepare(rest, features, fills, label, key, settings.partitions).checkpoint(),
+                assembled(held_out, features, fills, label, key).checkpoint())
 
     with ThreadPoolExecutor(settings.parallelism) as pool:
         return list(pool.map(split, range(k)))
@@ -391,7 +398,7 @@ def run_selection(spark: SparkSession, data_dir: str, tag: str = "",
 
     def scored():
         test = t.filter(F.col("split") == "test").withColumnRenamed(LABEL, "y")
-        s = model.transform(prepare(test, feats, fills, "y", key))
+        s = model.transform(assembled(test, feats, fills, "y", key))
         s = s.select(*key, F.col("label").cast("int").alias("real"), "probability")
         # Some births have no member id, so missing ids meet; one context row for each birth.
         context = m.drop(*[c for c in leaking_columns(m.columns)]).dropDuplicates(key)
@@ -426,7 +433,7 @@ def score_with_saved(spark: SparkSession, model_path: str, master: DataFrame) ->
         if c not in t.columns:
             t = t.withColumn(c, F.lit(None).cast("double"))
     key = [*ID_COLUMNS, "anio"]
-    s = model.transform(prepare(t.withColumn("y", F.col(LABEL)), feats, fills, "y", key))
+    s = model.transform(assembled(t.withColumn("y", F.col(LABEL)), feats, fills, "y", key))
     thr = float(extra["threshold"])
     return s.select(*key, "probability",
                     (F.col("probability") >= F.lit(thr)).cast("int").alias("predicted"),

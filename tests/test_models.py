@@ -71,6 +71,17 @@ def test_scores_do_not_depend_on_input_layout(spark):
     assert scores[0] == pytest.approx(scores[1], abs=1e-12)
 
 
+def test_held_out_rows_stay_spread(spark):
+    from natalis.plans.modeling import prepared_folds
+    rows = spark.range(40_000, numPartitions=6).selectExpr("id", "int(id % 3 = 0) y", "double(id % 11) a")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        (_, held_out), *_ = prepared_folds(rows, ["a"], ["id"], 2, FAST)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert held_out.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_each_forest_sample_is_balanced(spark):
     df = _frame(spark)
     pos, neg = mdl.class_counts(df)
