@@ -47,6 +47,7 @@ BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20
 CROWD = 64
 STRINGS_AT_ONCE = 1 << 20
+MAX_RUN = 255
 NO_ID = np.iinfo(np.int64).max
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -149,6 +150,10 @@ def segments(data: np.ndarray, ends: np.ndarray, length: int = LENGTH, gram: int
     cut = np.r_[True, at[1:] != at[:-1]]
     for edge in (first, ends - length + 1):
         cut[edge[(edge >= 0) & (edge < len(cut))]] = True
+    if window > MAX_RUN:
+        # The number of strings is stored in one byte.
+        place = np.arange(len(cut))
+        cut |= (place - np.maximum.accumulate(np.where(cut, place, 0))) % MAX_RUN == 0
     start = np.flatnonzero(cut)
     stop = np.r_[start[1:], len(cut)]
     doc = np.searchsorted(ends, start, "right")

@@ -56,6 +56,12 @@ def test_equals_a_search_of_every_string(spark, block, crowd):
     assert remove_repeats(table.limit(0)).count() == 0
 
 
+def test_long_strings_are_covered_whole():
+    data = np.frombuffer(bytes(random.Random(2).choices(range(97, 123), k=20_000)), np.uint8)
+    runs = exact_repeats.segments(data, np.array([len(data)]), length=900)["run"]
+    assert runs.sum(dtype=np.int64) == len(data) - 900 + 1
+
+
 def test_passage_followed_by_different_texts_is_spread(spark, monkeypatch):
     pick = random.Random(4)
     passage, other = ("".join(pick.choices("abcdefgh ", k=n)) for n in (400, 200_000))
