@@ -147,7 +147,7 @@ def divergences(documents: DataFrame, *, group: str = "lang", source: str = "sou
     terms = stored(counts.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"), F.sum("docs").alias("docs"))
                    .filter(F.col("docs") >= min_documents).drop("docs")
                    .withColumn("magnitude", F.floor(F.log2("n_lang")).cast("int")))
-    kept = counts.drop("docs").join(terms, ["lang", "term"])
+    kept = stored(counts.drop("docs").join(terms, ["lang", "term"]))
     sizes = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("n_lang").alias("total_lang"))
     every = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
                                for c, name in ((group, "lang"), (source, "source"))]).distinct()
@@ -165,7 +165,8 @@ def divergences(documents: DataFrame, *, group: str = "lang", source: str = "sou
     lacking = (blocks.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                .join(groups, "lang").select("lang", "magnitude", "block", F.lit(None).cast("string").alias("term"), "source",
                                             _share("0", "total", "terms").alias("p")))
-    parts = shares.select(*lacking.columns).unionByName(lacking).groupBy("lang", "magnitude", "block")
+    # One column names a block: grouped by three, Spark would keep all blocks of a magnitude in one task.
+    parts = shares.select(*lacking.columns).unionByName(lacking).groupBy(F.struct("lang", "magnitude", "block"))
     tables = parts.applyInArrow(_block_of_lang, "lang string, source string, item string, value long")
     sums = tables.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     others = groups.select("lang", F.col("source").alias("item"))
@@ -182,7 +183,7 @@ def divergences(documents: DataFrame, *, group: str = "lang", source: str = "sou
 
 def _block_of_lang(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for found in _priced_products(batches):
-        yield found.add_column(0, "lang", pa.array([key[0].as_py()] * len(found), pa.string()))
+        yield found.add_column(0, "lang", pa.array([key[0].as_py()["lang"]] * len(found), pa.string()))
 
 
 def audit_sources(spark, data_dir: str) -> DataFrame:
