@@ -1,16 +1,17 @@
-"""The four imbalance-aware classifiers, on Spark ML's distributed learners.
+"""The four imbalance-aware classifiers.
 
 * ``Regresión Logística`` -- L1 logistic regression on features divided by their
   population standard deviation, class-balanced weights, ``regParam = 1 / (C n)``
   so the penalty matches an inverse-regularisation ``C`` on the weighted loss sum.
-* ``Balanced RF`` -- a forest whose trees are each grown on all minority rows plus an
-  equal-size majority sample of their own, drawn without replacement (all samples are drawn
-  in one pass and the trees grown side by side).
+* ``Balanced RF`` -- 600 trees, each grown on all minority rows plus an equal-size
+  majority sample of its own, drawn without replacement.
 * ``XGBoost`` -- shallow boosted trees: 500 rounds, rate 0.05, depth 4, row and
-  feature sampling 0.6, positives weighted ``sqrt(neg / pos)``.
-* ``LightGBM`` -- wider boosted trees: 300 rounds, rate 0.1, depth 5, at least
-  35 rows per leaf, feature fraction 0.7, positives weighted ``neg / pos``.
+  feature sampling 0.6, L2 penalty 10, positives weighted ``sqrt(neg / pos)``.
+* ``LightGBM`` -- wider boosted trees: 300 rounds, rate 0.1, at most 24 leaves of at
+  least 35 rows, feature fraction 0.7, penalties L1 0.5 and L2 10, positives weighted
+  ``neg / pos``.
 
+Regression is Spark ML's; the trees are those of :mod:`natalis.operators.trees`.
 Fitted models expose ``transform(df)`` adding a ``probability`` double column.
 """
 
@@ -18,25 +19,20 @@ from __future__ import annotations
 
 import json
 import math
-import re
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
-                                       LogisticRegressionModel, RandomForestClassificationModel,
-                                       RandomForestClassifier)
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalis.operators.evaluation import areas, pr_curve
-from natalis.operators.ranking import rank_by_hash, seeded_hash
-from natalis.session import ensure_checkpoint_dir
+from natalis.operators.trees import BLOCK_ROWS, Trees, TreeSettings, fit_trees, matrix
 
 LOGISTIC, FOREST, SHALLOW, WIDE = "Regresión Logística", "Balanced RF", "XGBoost", "LightGBM"
 MODEL_NAMES = [LOGISTIC, FOREST, SHALLOW, WIDE]
@@ -46,18 +42,16 @@ MODEL_NAMES = [LOGISTIC, FOREST, SHALLOW, WIDE]
 class ModelSettings:
     """Settings of the four classifiers (defaults follow the project's models).
 
-    ``partitions`` is the number of parts the training rows are laid out in. Boosted trees
-    sample rows part by part, so the number belongs to the model: it never follows from the
-    row count. Raise it for large tables, so that each part fits an executor core.
+    Up to ``block_rows`` training rows make one part; more are spread over as many parts as
+    they need. ``parallelism`` is the number of fits that cross-validation submits at once.
     """
-    partitions: int = 1
+    block_rows: int = BLOCK_ROWS
     patience: int = 50
     parallelism: int = 8
     logistic_c: float = 0.1
     logistic_max_iter: int = 6000
     logistic_tol: float = 1e-4
     forest_trees: int = 600
-    forest_bags: int = 600
     forest_depth: int = 8
     forest_min_leaf: int = 5
     shallow_rounds: int = 500
@@ -67,11 +61,25 @@ class ModelSettings:
     wide_rounds: int = 300
     wide_rate: float = 0.1
     wide_depth: int = 5
+    wide_leaves: int = 24
     wide_min_leaf: int = 35
     wide_feature_fraction: float = 0.7
-    max_bins: int = 32
+    wide_l1: float = 0.5
+    leaf_l2: float = 10.0
+    weighted: bool = True
     seed: int = 42
-    extra: dict = field(default_factory=dict)
+
+    def trees(self, name: str, pos: int, neg: int) -> TreeSettings:
+        """How the trees of one classifier grow on that many rows of each class."""
+        ratio = neg / max(pos, 1) if self.weighted else 1.0
+        if name == FOREST:
+            return TreeSettings(self.forest_trees, self.forest_depth, self.forest_min_leaf, forest=True, seed=self.seed)
+        if name == SHALLOW:
+            return TreeSettings(self.shallow_rounds, self.shallow_depth, rate=self.shallow_rate, row_share=self.shallow_sampling,
+                                feature_share=self.shallow_sampling, positive_weight=math.sqrt(ratio), l2=self.leaf_l2, seed=self.seed)
+        return TreeSettings(self.wide_rounds, self.wide_depth, self.wide_min_leaf, rate=self.wide_rate, positive_weight=ratio,
+                            feature_share=self.wide_feature_fraction, l1=self.wide_l1, l2=self.leaf_l2, max_leaves=self.wide_leaves,
+                            seed=self.seed)
 
 
 def class_counts(df: DataFrame, label: str = "label") -> tuple[int, int]:
@@ -80,147 +88,62 @@ def class_counts(df: DataFrame, label: str = "label") -> tuple[int, int]:
     return int(row["pos"]), int(row["neg"])
 
 
-def with_weights(df: DataFrame, pos: int, neg: int, label: str = "label") -> DataFrame:
-    """Adds the three weight columns: w_sqrt, w_ratio (positives up-weighted), w_bal."""
-    n = pos + neg
-    ratio = neg / max(pos, 1)
-    is_pos = F.col(label) == 1
-    return (df.withColumn("w_sqrt", F.when(is_pos, math.sqrt(ratio)).otherwise(1.0))
-            .withColumn("w_ratio", F.when(is_pos, ratio).otherwise(1.0))
-            .withColumn("w_bal", F.when(is_pos, n / (2.0 * max(pos, 1)))
-                        .otherwise(n / (2.0 * max(neg, 1)))))
-
-
-def _probability(df: DataFrame, out: str = "probability") -> DataFrame:
-    return df.withColumn(out, vector_to_array(F.col("probability"))[1])
-
-
 @dataclass
 class FittedModel:
+    """A regression with its feature multipliers, or trees."""
     name: str
-    stages: list = field(default_factory=list)       # Spark ML models, applied in order
-    scaling: list | None = None                       # per-feature multipliers (logistic)
-    bags: list = field(default_factory=list)          # forests averaged (balanced RF)
+    regression: LogisticRegressionModel | None = None
+    scaling: list | None = None
+    trees: Trees | None = None
 
     def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
-        x = df
-        if self.scaling is not None:
-            x = ElementwiseProduct(scalingVec=Vectors.dense(self.scaling), inputCol=features,
-                                   outputCol="_scaled").transform(x)
-            x = x.withColumn(features, F.col("_scaled")).drop("_scaled")
-        if self.bags:
-            parts = []
-            for i, m in enumerate(self.bags):
-                x = _probability(m.transform(x), f"_p{i}").drop("rawPrediction", "probability",
-                                                                 "prediction")
-                parts.append(F.col(f"_p{i}"))
-            return (x.withColumn("probability", sum(parts) / float(len(parts)))
-                    .drop(*[f"_p{i}" for i in range(len(parts))]))
-        m = self.stages[0]
-        return _probability(m.transform(x)).drop("rawPrediction", "prediction")
-
-    def importances(self) -> list[float]:
-        if self.bags:
-            vals = [m.featureImportances.toArray() for m in self.bags]
-            return [float(sum(v[i] for v in vals) / len(vals)) for i in range(len(vals[0]))]
-        m = self.stages[0]
-        if isinstance(m, LogisticRegressionModel):
-            coef = [abs(float(c)) for c in m.coefficients.toArray()]
-            total = sum(coef)
-            return [c / total if total else 0.0 for c in coef]
-        return [float(v) for v in m.featureImportances.toArray()]
-
-
-def _sample_limits(negatives: DataFrame, drawn: int, neg: int, hashes: Column, n_bags: int) -> list[int]:
-    """Per bag the ``drawn``-th smallest hash of the negatives."""
-    if drawn == 0:
-        return [-(1 << 63)] * n_bags
-    # Hashes are spread evenly, so those above a little more than the wanted share needn't be
-    # ranked; should a bag fall short all the same, every hash is.
-    share = (drawn + 10 * math.sqrt(drawn) + 20) / neg
-    for top in (min((1 << 63) - 1, int(share * 2.0 ** 64) - (1 << 63)), (1 << 63) - 1):
-        each = negatives.select(F.posexplode(hashes).alias("_bag", "_h")).filter(F.col("_h") <= F.lit(top))
-        ranked = rank_by_hash(each, ["_bag"], "_h", [], out="_r").filter(F.col("_r") == drawn)
-        limits = {r["_bag"]: r["_h"] for r in ranked.select("_bag", "_h").collect()}
-        if len(limits) == n_bags:
-            break
-    return [limits[b] for b in range(n_bags)]
-
-
-def balanced_samples(rows: DataFrame, pos: int, neg: int, key: Sequence[str],
-                     settings: ModelSettings) -> DataFrame:
-    """Adds ``_bags``, the samples a row belongs to: each has all positives and as many negatives,
-    drawn without replacement. Rows are stored once, however many samples there are."""
-    s = settings
-    ensure_checkpoint_dir(rows.sparkSession)
-    hashes = F.array(*[seeded_hash(s.seed + b, *key) for b in range(s.forest_bags)])
-    limits = _sample_limits(rows.filter("label = 0"), min(pos, neg), neg, hashes, s.forest_bags)
-    every = F.sequence(F.lit(0), F.lit(s.forest_bags - 1))
-    within = F.zip_with(hashes, F.lit(limits), lambda h, limit: h <= limit)
-    drawn = F.filter(F.zip_with(every, within, lambda b, own: F.when(own, b)), lambda b: b.isNotNull())
-    return (rows.select(*key, "label", "features", F.when(F.col("label") == 1, every).otherwise(drawn).alias("_bags"))
-            .repartition(s.partitions, *key).sortWithinPartitions(*key).checkpoint())
-
-
-def _one_forest(forests: Sequence[RandomForestClassificationModel]) -> RandomForestClassificationModel:
-    """All trees of forests of one size as one forest; its probability is the mean of theirs."""
-    jvm, gateway = SparkSession.getActiveSession()._jvm, SparkSession.getActiveSession().sparkContext._gateway
-    kinds = jvm.org.apache.spark.ml.classification
-    trees = [tree for f in forests for tree in f._java_obj.trees()]
-    own = gateway.new_array(kinds.DecisionTreeClassificationModel, len(trees))
-    for i, tree in enumerate(trees):
-        own[i] = tree
-    first = forests[0]
-    return first._copyValues(RandomForestClassificationModel(kinds.RandomForestClassificationModel(
-        first.uid, own, first.numFeatures, first.numClasses)), {first.numTrees: len(trees)})
+        """Adds ``probability``."""
+        if self.trees is None:
+            scaled = ElementwiseProduct(scalingVec=Vectors.dense(self.scaling), inputCol=features, outputCol="_scaled").transform(df)
+            scored = self.regression.copy().setFeaturesCol("_scaled").transform(scaled)
+            return (scored.withColumn("probability", vector_to_array("probability")[1])
+                    .drop("_scaled", "rawPrediction", "prediction"))
+        trees = self.trees
+
+        @F.arrow_udf("double")
+        def probability(x: pa.Array) -> pa.Array:
+            parts = [trees.probability(matrix(x.slice(i, 2000))) for i in range(0, len(x), 2000)]
+            return pa.array(np.concatenate(parts) if parts else [], pa.float64())
+
+        return df.withColumn("probability", probability(vector_to_array(F.col(features))))
+
+    def importances(self, n_features: int) -> list[float]:
+        """Each feature's share of the trees' gain, or of the absolute coefficients."""
+        if self.trees is not None:
+            return self.trees.importances(n_features)
+        weights = np.abs(self.regression.coefficients.toArray())
+        return (weights / weights.sum() if weights.sum() else np.full(n_features, 1 / n_features)).tolist()
+
+
+def _fit_logistic(train: DataFrame, pos: int, neg: int, s: ModelSettings, key: Sequence[str]) -> FittedModel:
+    sds = (train.select(F.posexplode(vector_to_array("features")).alias("i", "v")).groupBy("i")
+           .agg(F.stddev_pop("v").alias("sd")).orderBy("i").collect())
+    scaling = [1.0 / r["sd"] if r["sd"] else 1.0 for r in sds]
+    n = pos + neg
+    balanced = F.when(F.col("label") == 1, n / (2.0 * max(pos, 1))).otherwise(n / (2.0 * max(neg, 1)))
+    scaled = (ElementwiseProduct(scalingVec=Vectors.dense(scaling), inputCol="features", outputCol="scaled")
+              .transform(train.withColumn("weight", balanced)))
+    # The optimiser adds floating-point numbers: rows in a fixed place give the same sums each time.
+    laid_out = scaled.repartition(max(1, -(-n // s.block_rows)), *key).sortWithinPartitions(*key)
+    regression = LogisticRegression(featuresCol="scaled", elasticNetParam=1.0, regParam=1.0 / (s.logistic_c * n), standardization=False,
+                                    maxIter=s.logistic_max_iter, weightCol="weight", tol=s.logistic_tol)
+    return FittedModel(LOGISTIC, regression.fit(laid_out), scaling)
 
 
 def fit(name: str, train: DataFrame, settings: ModelSettings, key: Sequence[str]) -> FittedModel:
     """Fit one classifier on ``train`` (columns features, label, plus ``key``)."""
-    s = settings
+    if name not in MODEL_NAMES:
+        raise ValueError(f"unknown model {name!r}; expected one of {MODEL_NAMES}")
     pos, neg = class_counts(train)
-    w = with_weights(train, pos, neg)
     if name == LOGISTIC:
-        sds = w.select(vector_to_array("features").alias("a")).select(
-            F.posexplode("a").alias("i", "v")).groupBy("i").agg(F.stddev_pop("v").alias("sd")) \
-            .orderBy("i").collect()
-        scaling = [1.0 / r["sd"] if r["sd"] else 1.0 for r in sds]
-        scaled = ElementwiseProduct(scalingVec=Vectors.dense(scaling), inputCol="features",
-                                    outputCol="_scaled").transform(w) \
-            .drop("features").withColumnRenamed("_scaled", "features")
-        n = pos + neg
-        lr = LogisticRegression(elasticNetParam=1.0, regParam=1.0 / (s.logistic_c * n),
-                                standardization=False, maxIter=s.logistic_max_iter,
-                                weightCol="w_bal", tol=s.logistic_tol)
-        return FittedModel(name, [lr.fit(scaled)], scaling=scaling)
-    if name == FOREST:
-        per_bag = max(1, s.forest_trees // s.forest_bags)
-        samples = balanced_samples(w, pos, neg, key, s)
-
-        def grow(b: int) -> RandomForestClassificationModel:
-            rf = RandomForestClassifier(numTrees=per_bag, maxDepth=s.forest_depth,
-                                        minInstancesPerNode=s.forest_min_leaf, bootstrap=False,
-                                        featureSubsetStrategy="sqrt", maxBins=s.max_bins,
-                                        seed=s.seed + b)
-            # An array isn't written into generated code, so all samples share one compiled filter.
-            return rf.fit(samples.filter(F.arrays_overlap("_bags", F.array(F.lit(b)))))
-
-        with ThreadPoolExecutor(s.parallelism) as pool:
-            forests = list(pool.map(grow, range(s.forest_bags)))
-        return FittedModel(name, bags=[_one_forest(forests)])
-    if name in (SHALLOW, WIDE):
-        if name == SHALLOW:
-            gbt = GBTClassifier(maxIter=s.shallow_rounds, stepSize=s.shallow_rate,
-                                maxDepth=s.shallow_depth, subsamplingRate=s.shallow_sampling,
-                                featureSubsetStrategy=str(s.shallow_sampling), weightCol="w_sqrt",
-                                maxBins=s.max_bins, seed=s.seed)
-        else:
-            gbt = GBTClassifier(maxIter=s.wide_rounds, stepSize=s.wide_rate, maxDepth=s.wide_depth,
-                                minInstancesPerNode=s.wide_min_leaf,
-                                featureSubsetStrategy=str(s.wide_feature_fraction),
-                                weightCol="w_ratio", maxBins=s.max_bins, seed=s.seed)
-        return FittedModel(name, [gbt.fit(w)])
-    raise ValueError(f"unknown model {name!r}; expected one of {MODEL_NAMES}")
+        return _fit_logistic(train, pos, neg, settings, key)
+    return FittedModel(name, trees=fit_trees(train, key, pos, neg, settings.trees(name, pos, neg), features=vector_to_array("features"),
+                                             block_rows=settings.block_rows))
 
 
 # ---------------------------------------------------------------- early stopping
@@ -230,20 +153,14 @@ ROUND_SETTING = {SHALLOW: "shallow_rounds", WIDE: "wide_rounds"}
 
 def staged_probabilities(model: FittedModel, df: DataFrame) -> DataFrame:
     """Adds ``staged``: the probability after each boosting round."""
-    trees = model.stages[0]
-    # Leaves are numbered from left to right, the order in which a tree prints them.
-    leaves = [[float(v) for v in re.findall(r"Predict: (\S+)", t.toDebugString)] for t in trees.trees]
-    values = np.zeros((len(leaves), max(map(len, leaves))))
-    for i, (row, weight) in enumerate(zip(leaves, trees.treeWeights)):
-        values[i, :len(row)] = np.array(row) * weight
+    trees = model.trees
 
-    @F.pandas_udf("array<double>")
-    def staged(found: pd.Series) -> pd.Series:
-        steps = [values[np.arange(len(values)), np.asarray(f, int)].cumsum() for f in found]
-        return pd.Series([1 / (1 + np.exp(-2 * s)) for s in steps], dtype=object)
+    @F.arrow_udf("array<double>")
+    def staged(x: pa.Array) -> pa.Array:
+        rounds = trees.staged(matrix(x)) if len(x) else np.zeros((0, 1))
+        return pa.ListArray.from_arrays(np.arange(len(rounds) + 1, dtype=np.int32) * rounds.shape[1], rounds.ravel())
 
-    reached = trees.copy().setLeafCol("_leaf").transform(df)
-    return reached.select(*df.columns, staged(vector_to_array("_leaf")).alias("staged"))
+    return df.withColumn("staged", staged(vector_to_array("features"))).drop("features")
 
 
 def stopping_round(values: Sequence[float], patience: int, limit: int) -> int | None:
@@ -263,20 +180,21 @@ def fit_until_no_gain(name: str, train: DataFrame, held_out: DataFrame, settings
     """Boost until the held-out PR area has not risen for ``patience`` rounds.
 
     Returns the held-out rows with their ``probability`` at the best round, and that round.
-    Seeded rounds repeat exactly, so a fit is prolonged by fitting twice as many rounds.
+    Every round is fitted once. Rounds are judged from the first on, some at a time, and those
+    after the end play no part.
     """
     limit = getattr(settings, ROUND_SETTING[name])
-    rounds = min(limit, 2 * settings.patience)
-    while True:
-        model = fit(name, train, replace(settings, **{ROUND_SETTING[name]: rounds}), key)
-        scored = staged_probabilities(model, held_out).checkpoint()
-        by_round = scored.select("label", F.posexplode("staged").alias("round", "score"))
+    scored = staged_probabilities(fit(name, train, settings, key), held_out).checkpoint()
+    values: list[float] = []
+    best = None
+    while best is None:
+        step = F.slice("staged", len(values) + 1, 2 * settings.patience)
+        by_round = scored.select("label", F.posexplode(step).alias("round", "score"))
         found = areas(pr_curve(by_round, ["round"], "label"), ["round"]).orderBy("round").collect()
         # Equal areas may differ in their last digits by the order of summing.
-        best = stopping_round([round(r["auc_pr"] or 0.0, 12) for r in found], settings.patience, limit)
-        if best is not None:
-            return scored.withColumn("probability", F.col("staged")[best - 1]).drop("staged"), best
-        rounds = min(limit, 2 * rounds)
+        values += [round(r["auc_pr"] or 0.0, 12) for r in found]
+        best = stopping_round(values, settings.patience, limit if found else len(values))
+    return scored.withColumn("probability", F.col("staged")[max(best, 1) - 1]).drop("staged"), best
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
@@ -284,26 +202,29 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
                            handleInvalid="keep").transform(df)
 
 
+TREE_COLUMNS = {"feature": "array<int>", "cut": "array<double>", "value": "array<double>", "gain": "array<double>", "rows": "array<long>"}
+
+
 def save_fitted(model: FittedModel, path: str, extra: dict | None = None) -> None:
-    """Save the fitted Spark models plus the metadata needed to score raw rows."""
-    models = model.bags or model.stages
-    for i, m in enumerate(models):
-        m.write().overwrite().save(f"{path}/model_{i}")
-    meta = {"name": model.name, "scaling": model.scaling, "bags": bool(model.bags),
-            "count": len(models), "extra": extra or {}}
+    """Save the model, with the metadata needed to score raw rows written last."""
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-        .write.mode("overwrite").text(f"{path}/meta")
+    meta = {"name": model.name, "scaling": model.scaling, "extra": extra or {}}
+    if model.trees is None:
+        model.regression.write().overwrite().save(f"{path}/regression")
+    else:
+        t = model.trees
+        meta |= {"base": t.base, "mean": t.mean}
+        rows = list(zip(range(len(t.feature)), *(getattr(t, c).tolist() for c in TREE_COLUMNS)))
+        schema = ", ".join(["tree int", *(f"{c} {kind}" for c, kind in TREE_COLUMNS.items())])
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/trees")
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
 
 def load_fitted(path: str) -> tuple[FittedModel, dict]:
     spark = SparkSession.getActiveSession()
     meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-    loaders = {LOGISTIC: LogisticRegressionModel, FOREST: RandomForestClassificationModel,
-               SHALLOW: GBTClassificationModel, WIDE: GBTClassificationModel}
-    loader = loaders[meta["name"]]
-    models = [loader.load(f"{path}/model_{i}") for i in range(meta["count"])]
-    if meta["bags"]:
-        return FittedModel(meta["name"], bags=models), meta["extra"]
-    return FittedModel(meta["name"], models, scaling=meta["scaling"]), meta["extra"]
-
+    if "base" not in meta:
+        return FittedModel(meta["name"], LogisticRegressionModel.load(f"{path}/regression"), meta["scaling"]), meta["extra"]
+    rows = spark.read.parquet(f"{path}/trees").orderBy("tree").collect()
+    arrays = {c: np.array([r[c] for r in rows]) for c in TREE_COLUMNS}
+    return FittedModel(meta["name"], trees=Trees(**arrays, base=meta["base"], mean=meta["mean"])), meta["extra"]

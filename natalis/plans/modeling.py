@@ -67,25 +67,13 @@ def fitted_fills(train: DataFrame, features: Sequence[str]) -> dict[str, float]:
 
 def assembled(df: DataFrame, features: Sequence[str], fills: dict[str, float],
               label: str = "y", key: Sequence[str] = BIRTH_KEY) -> DataFrame:
-    """Fill and assemble rows where they are: all that scoring needs."""
+    """Rows with their missing features filled, in one vector, ready to be fitted or scored."""
     filled = df.select(*key, F.col(label).cast("double").alias("label"),
                        *[F.coalesce(F.col(c).cast("double"), F.lit(fills.get(c, 0.0))).alias(c)
                          for c in features])
     return mdl.assemble(filled, features).select(*key, "label", "features")
 
 
-def prepare(df: DataFrame, features: Sequence[str], fills: dict[str, float],
-            label: str = "y", key: Sequence[str] = BIRTH_KEY,
-            partitions: int = mdl.ModelSettings.partitions) -> DataFrame:
-    """Fill, assemble and lay the rows out for training.
-
-    Rows are hash-partitioned by key and sorted within partitions, so seeded sampling inside
-    the learners sees the same rows in the same places on every run and at every input layout.
-    """
-    out = assembled(df, features, fills, label, key)
-    return out.repartition(partitions, *key).sortWithinPartitions(*key)
-
-
 def _train_test(spark: SparkSession, data_dir: str):
     ensure_checkpoint_dir(spark)
     f = birth_features(spark, data_dir).checkpoint()
@@ -93,7 +81,7 @@ def _train_test(spark: SparkSession, data_dir: str):
     test = f.filter(F.col("anio") == SCORE_WAVE)
     fills = fitted_fills(train, MODEL_FEATURES)
     # Learners pass over their input many times: start them from stored rows.
-    return (prepare(train, MODEL_FEATURES, fills).checkpoint(),
+    return (assembled(train, MODEL_FEATURES, fills).checkpoint(),
             assembled(test, MODEL_FEATURES, fills).checkpoint())
 
 
@@ -129,7 +117,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature importances of the shallow boosted model (they sum to 1)."""
     tr, _ = _train_test(spark, data_dir)
     model = mdl.fit(mdl.SHALLOW, tr, mdl.ModelSettings(), BIRTH_KEY)
-    imp = model.importances()
+    imp = model.importances(len(MODEL_FEATURES))
     return spark.createDataFrame(list(zip(MODEL_FEATURES, imp)), "feature string, importance double")
 
 
@@ -173,7 +161,7 @@ def prepared_folds(frame: DataFrame, features: Sequence[str], key: Sequence[str]
         rest = folds.filter(F.col("fold") != f)
         fills = fitted_fills(rest, features)
         held_out = folds.filter(F.col("fold") == f)
-        return (prepare(rest, features, fills, label, key, settings.partitions).checkpoint(),
+        return (assembled(rest, features, fills, label, key).checkpoint(),
                 assembled(held_out, features, fills, label, key).checkpoint())
 
     with ThreadPoolExecutor(settings.parallelism) as pool:
@@ -389,7 +377,7 @@ def run_selection(spark: SparkSession, data_dir: str, tag: str = "",
     model_path = f"{root}/model"
     fills = fitted_fills(train, feats)
     if not _done(spark, model_path + "/meta"):
-        model = mdl.fit(name, prepare(train, feats, fills, "y", key).checkpoint(),
+        model = mdl.fit(name, assembled(train, feats, fills, "y", key).checkpoint(),
                         mdl.ModelSettings(), key)
         mdl.save_fitted(model, model_path, {"threshold": threshold, "features": feats,
                                             "fills": fills, "preparation": prep,
@@ -407,7 +395,7 @@ def run_selection(spark: SparkSession, data_dir: str, tag: str = "",
 
     scored_rows = stage(spark, f"{root}/datos_con_probabilidad", scored)
     importances = stage(spark, f"{root}/importancia_variables", lambda: spark.createDataFrame(
-        list(zip(feats, model.importances())), "feature string, importance double"))
+        list(zip(feats, model.importances(len(feats)))), "feature string, importance double"))
     return {"root": root, "leaderboard": board, "scored": scored_rows,
             "importances": importances, "model_path": model_path, "model": name,
             "threshold": threshold}

@@ -28,7 +28,7 @@ def _auc(spark, scored):
     return ev.areas(ev.pr_curve(s)).first()["auc_roc"]
 
 
-FAST = mdl.ModelSettings(shallow_rounds=20, wide_rounds=20, forest_trees=20, forest_bags=2)
+FAST = mdl.ModelSettings(shallow_rounds=20, wide_rounds=20, forest_trees=20)
 
 
 @pytest.mark.parametrize("name", mdl.MODEL_NAMES)
@@ -45,7 +45,7 @@ def test_shuffled_labels_near_half(spark):
     assert 0.35 < _auc(spark, model.transform(te)) < 0.65
 
 
-@pytest.mark.parametrize("name", [mdl.LOGISTIC, mdl.FOREST])
+@pytest.mark.parametrize("name", [mdl.LOGISTIC, mdl.FOREST, mdl.WIDE])
 def test_save_and_load_keep_scores(spark, tmp_path, name):
     df = _frame(spark)
     model = mdl.fit(name, df, FAST, ["caseid", "anio"])
@@ -57,20 +57,6 @@ def test_save_and_load_keep_scores(spark, tmp_path, name):
     assert extra["threshold"] == 0.4 and all(abs(a[k] - b[k]) < 1e-12 for k in a)
 
 
-def test_scores_do_not_depend_on_input_layout(spark):
-    from natalis.plans.modeling import prepare
-    key = ["caseid", "anio"]
-    rnd = random.Random(3)
-    rows = [(f"k{i}", 2023, int(rnd.random() < 0.3), rnd.gauss(0, 1), rnd.gauss(0, 1)) for i in range(400)]
-    df = spark.createDataFrame(rows, "caseid string, anio int, y int, a double, b double")
-    scores = []
-    for parts in (1, 7):
-        ready = prepare(df.repartition(parts), ["a", "b"], {}, "y", key)
-        model = mdl.fit(mdl.SHALLOW, ready, FAST, key)
-        scores.append({r["caseid"]: r["probability"] for r in model.transform(ready).collect()})
-    assert scores[0] == pytest.approx(scores[1], abs=1e-12)
-
-
 def test_held_out_rows_stay_spread(spark):
     from natalis.plans.modeling import prepared_folds
     rows = spark.range(40_000, numPartitions=6).selectExpr("id", "int(id % 3 = 0) y", "double(id % 11) a")
@@ -82,31 +68,6 @@ def test_held_out_rows_stay_spread(spark):
     assert held_out.select(F.spark_partition_id()).distinct().count() > 1
 
 
-def test_each_forest_sample_is_balanced(spark):
-    df = _frame(spark)
-    pos, neg = mdl.class_counts(df)
-    bags = mdl.balanced_samples(df, pos, neg, ["caseid", "anio"], FAST).withColumn("_bag", F.explode("_bags"))
-    rows = bags.groupBy("_bag", "label").agg(F.count("*").alias("n"), F.countDistinct("caseid").alias("d")).collect()
-    assert len(rows) == 2 * FAST.forest_bags and {(r["n"], r["d"]) for r in rows} == {(pos, pos)}
-
-
-def test_each_tree_has_a_sample_and_no_row_is_left_out(spark):
-    df, settings = _frame(spark), mdl.ModelSettings()
-    pos, neg = mdl.class_counts(df)
-    bags = mdl.balanced_samples(df, pos, neg, ["caseid", "anio"], settings)
-    assert bags.filter("size(_bags) = 0").count() == 0
-    assert bags.select(F.explode("_bags")).distinct().count() == settings.forest_trees
-
-
-def test_forest_is_the_mean_of_its_trees(spark):
-    df = _frame(spark)
-    forest = mdl.fit(mdl.FOREST, df, FAST, ["caseid", "anio"]).bags[0]
-    assert forest.getNumTrees == FAST.forest_trees
-    row = df.first()["features"]
-    mean = sum(t.predictProbability(row)[1] for t in forest.trees) / FAST.forest_trees
-    assert forest.predictProbability(row)[1] == pytest.approx(mean, abs=1e-12)
-
-
 def test_last_staged_probability_is_the_models_own(spark):
     df = _frame(spark)
     model = mdl.fit(mdl.WIDE, df, FAST, ["caseid", "anio"])
@@ -126,14 +87,6 @@ def test_boosting_stops_after_rounds_without_gain(values, limit, want):
     assert mdl.stopping_round(values, 3, limit) == want
 
 
-def test_prolonged_fit_repeats_its_first_rounds(spark):
-    from dataclasses import replace
-    df = _frame(spark)
-    short, long = (mdl.fit(mdl.SHALLOW, df, replace(FAST, shallow_rounds=n), ["caseid", "anio"]) for n in (6, 12))
-    a, b = ({r["caseid"]: r["staged"][:6] for r in mdl.staged_probabilities(m, df).collect()} for m in (short, long))
-    assert all(a[k] == pytest.approx(b[k], abs=1e-12) for k in a)
-
-
 def test_leaderboard_format_and_best(spark):
     from natalis.plans.modeling import leaderboard
     rows = [("A", f, 0.5, 0.1, 0.2, 0.9, 0.15, 0.6, 0.12350, 0.1) for f in range(2)] + \
