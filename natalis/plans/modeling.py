@@ -74,23 +74,32 @@ def assembled(df: DataFrame, features: Sequence[str], fills: dict[str, float],
     return mdl.assemble(filled, features).select(*key, "label", "features")
 
 
-def _train_test(spark: SparkSession, data_dir: str):
-    ensure_checkpoint_dir(spark)
-    f = birth_features(spark, data_dir).checkpoint()
-    train = f.filter(F.col("anio") < SCORE_WAVE)
-    test = f.filter(F.col("anio") == SCORE_WAVE)
+def before_and_in(frame: DataFrame, wave: int) -> tuple[DataFrame, DataFrame]:
+    """Births before a wave to fit on and those of the wave to score; fill values come from the former."""
+    train = frame.filter(F.col("anio") < wave)
     fills = fitted_fills(train, MODEL_FEATURES)
-    # Learners pass over their input many times: start them from stored rows.
+    # Learners pass over their input more than once: start them from stored rows.
     return (assembled(train, MODEL_FEATURES, fills).checkpoint(),
-            assembled(test, MODEL_FEATURES, fills).checkpoint())
+            assembled(frame.filter(F.col("anio") == wave), MODEL_FEATURES, fills).checkpoint())
+
+
+def stored_birth_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return birth_features(spark, data_dir).checkpoint()
+
+
+def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return before_and_in(stored_birth_features(spark, data_dir), SCORE_WAVE)
+
+
+def scored_births(model: mdl.FittedModel, births: DataFrame) -> DataFrame:
+    return model.transform(births).select(*BIRTH_KEY, F.col("label").cast("int").alias("y"), "probability")
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, name: str,
                    settings: mdl.ModelSettings | None = None) -> DataFrame:
-    tr, te = _train_test(spark, data_dir)
-    model = mdl.fit(name, tr, settings or mdl.ModelSettings(), BIRTH_KEY)
-    scored = model.transform(te)
-    return scored.select(*BIRTH_KEY, F.col("label").cast("int").alias("y"), "probability")
+    train, test = _train_test(spark, data_dir)
+    return scored_births(mdl.fit(name, train, settings or mdl.ModelSettings(), BIRTH_KEY), test)
 
 
 def fit_logistic_l1(spark: SparkSession, data_dir: str) -> DataFrame:
