@@ -205,6 +205,11 @@ _CUT = pa.schema([("bucket", pa.int64()), ("segments", pa.binary()), ("block", p
                   ("wanted", pa.binary()), ("crowded", pa.int64())])
 
 
+def _bucket_of_block(block: int, n_buckets: int) -> int:
+    """Block numbers are a part's number times 2 ** 33 plus a small count: mix them before taking the rest."""
+    return (block * 0x9E3779B97F4A7C15 % 2 ** 64 >> 32) % n_buckets
+
+
 def _cut_block(n_buckets: int, length: int, crowd: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,14 +224,14 @@ def _cut_block(n_buckets: int, length: int, crowd: int):
                 if len(again["key"]):
                     found = _repeats_by_block(np.full(len(again["key"]), row["block"]), doc=again["doc"], start=again["start"],
                                               end=again["start"] + again["run"].astype(np.int64) + length - 1)
-                    rows.append({"bucket": row["block"] % n_buckets, **found[0]})
+                    rows.append({"bucket": _bucket_of_block(row["block"], n_buckets), **found[0]})
                 s = {k: v[first] for k, v in s.items()} | {"doc_id": ids[first]}
                 # Segments of a crowded key stay here; where other blocks' segments meet, only the key is told.
                 keys, which, size = np.unique(s["key"], return_inverse=True, return_counts=True)
                 many = size > crowd
                 if many.any():
                     own = many[which]
-                    rows.append({"bucket": row["block"] % n_buckets, "block": row["block"],
+                    rows.append({"bucket": _bucket_of_block(row["block"], n_buckets), "block": row["block"],
                                  "wanted": _pack(**{k: s[k][own].astype(t) for k, t in _WANTED.items()})})
                     rows += [{"bucket": int(k) % n_buckets, "crowded": int(k.view(np.int64))} for k in keys[many]]
                     s = {k: v[~own] for k, v in s.items()}

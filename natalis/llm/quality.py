@@ -139,7 +139,7 @@ def _measured(column: pa.Array) -> list[np.ndarray]:
 @F.arrow_udf(StructType([StructField(c, LongType()) for c in COUNTS]))
 def text_counts(column: pa.Array) -> pa.Array:
     """The counts that the base checks and the rules use; whole texts."""
-    parts = [_measured(part) for part in slices(column)]
+    parts = [_measured(part) for part in slices(column, 1 << 20)]
     columns = [pa.array(np.concatenate(x)) for x in zip(*parts)] or [pa.array([], pa.int64())] * len(COUNTS)
     return pa.StructArray.from_arrays(columns, COUNTS)
 
@@ -201,9 +201,10 @@ def fit_label_model(patterns: dict[int, int], n_rules: int, good_share: float =
 
 def fit_on(counts: DataFrame, rules=RULES) -> LabelModel:
     """Fit the label model on every text that passes the base checks."""
-    rows = (counts.filter(~base_failed()).groupBy(vote_pattern(rules).alias("pattern"))
+    # Failed texts are counted apart, not filtered first: Spark would count every text once more for the filter.
+    rows = (counts.groupBy(base_failed().alias("failed"), vote_pattern(rules).alias("pattern"))
             .agg(F.count(F.lit(1)).alias("n")).collect())
-    return fit_label_model({r["pattern"]: r["n"] for r in rows}, len(rules))
+    return fit_label_model({r["pattern"]: r["n"] for r in rows if not r["failed"]}, len(rules))
 
 
 def judge_quality(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.5,

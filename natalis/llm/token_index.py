@@ -118,7 +118,8 @@ def write_matrix(out, ids: np.ndarray, doc_ids: list[int | None], ends: np.ndarr
             blocks.append(packed)
             at += len(packed)
             before += int(np.count_nonzero(part))
-        ids = np.concatenate([ids[~bit], ids[bit]])
+        # Positions move bits that follow no pattern about twice as fast as masks do.
+        ids = np.concatenate([ids[np.flatnonzero(~bit)], ids[np.flatnonzero(bit)]])
     known = np.array([d is not None for d in doc_ids])
     out.write(MAGIC + struct.pack("<4q", len(ids), len(doc_ids), planes, at))
     for array in (np.array(zeros, "<i8"), np.array([d or 0 for d in doc_ids], "<i8"), known.astype("u1"),
@@ -212,9 +213,9 @@ class WaveletMatrix:
         ids = np.zeros(self.size, kind)
         for level in reversed(range(self.planes)):
             bit = np.concatenate([self._bits(level, b) for b in range(self.per_plane)] or [np.zeros(0)]).astype(bool)
+            ids[self.zeros[level]:] |= kind(1 << (self.planes - 1 - level))
             above = np.empty_like(ids)
-            above[~bit] = ids[:self.zeros[level]]
-            above[bit] = ids[self.zeros[level]:] | kind(1 << (self.planes - 1 - level))
+            above[np.concatenate([np.flatnonzero(~bit), np.flatnonzero(bit)])] = ids
             ids = above
         return ids.astype("<u4")
 

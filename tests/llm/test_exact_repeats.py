@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from natalis.llm import exact_repeats
-from natalis.llm.exact_repeats import remove_repeats
+from natalis.llm.exact_repeats import _bucket_of_block, remove_repeats
 from natalis.llm.run_index import RunIndex
 
 
@@ -101,3 +101,8 @@ def test_index_groups_equal_substrings(length):
         assert groups.setdefault(strings[string][start:start + length], group) == group
     assert len(set(groups.values())) == len(groups)
     assert (index.locate(index.end_rows) == index.ends).all()
+
+
+def test_blocks_spread_over_many_buckets():
+    buckets = {_bucket_of_block((part << 33) + i, 4096) for part in range(500) for i in range(8)}
+    assert len(buckets) > 2000
