@@ -216,7 +216,7 @@ def encode_documents(documents: DataFrame, vocabulary: str, *, doc_id: str = "do
                          StructField("ids", StringType()), StructField("decoded", StringType())])
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_value(("bpe", vocabulary), lambda: TrieEncoder(vocabulary))
+        encoder = worker_value("bpe", vocabulary, lambda: TrieEncoder(vocabulary))
         for batch in batches:
             done = 0
             for part in slices(batch.column("text"), SLICE_BYTES):

@@ -11,8 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-SLICE_BYTES = 4 << 20
-BATCH_BYTES = 16 << 20
+SLICE_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
 _CACHE: dict = {}
 
 
@@ -46,11 +46,13 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield column.slice(a, b - a)
 
 
-def worker_value(key, build: Callable):
-    """A value that is costly to build, kept for the life of a Python worker."""
-    if key not in _CACHE:
-        _CACHE[key] = build()
-    return _CACHE[key]
+def worker_value(kind: str, version: str, build: Callable):
+    """A value that is costly to build, kept by a Python worker until it needs another version.
+    Workers outlive jobs, so only the latest of each kind stays."""
+    if _CACHE.get(kind, (None,))[0] != version:
+        _CACHE.pop(kind, None)  # free the old one first
+        _CACHE[kind] = (version, build())
+    return _CACHE[kind][1]
 
 
 @contextlib.contextmanager

@@ -238,7 +238,7 @@ def write_shards(documents: DataFrame, vocabulary: str, folder: str, *, doc_id:
         return part, number, path, len(rows), len(ids)
 
     def encode_and_store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_value(("pieces", vocabulary), lambda: PieceEncoder(vocabulary))
+        encoder = worker_value("pieces", vocabulary, lambda: PieceEncoder(vocabulary))
         end, part = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
         rows, size, made = [], 0, []
         for batch in batches:
