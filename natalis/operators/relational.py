@@ -44,10 +44,7 @@ def join_small(left: DataFrame, right: DataFrame, on, how: str = "inner",
 
 
 def outer_merge_all(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Full outer joins folded over the frames that loaded; keys are merged."""
-    frames = [f for f in frames if f is not None]
-    if not frames:
-        raise ValueError("at least one frame is required")
+    """Full outer joins over all frames: rows of equal keys become one row, others keep theirs."""
     return reduce(lambda a, b: a.join(b, list(keys), "full"), frames)
 
 

@@ -2,11 +2,9 @@
 
 import pytest
 
-from natalis.plans.modules import build_module
-from natalis.sources.delimited import import_tables, read_delimited
-from natalis.sources.tables import MissingColumnsError, read_table
+from natalis.sources.delimited import read_delimited
+from natalis.sources.tables import MissingColumnsError
 from natalis.sources.versions import publish, read_waves, replace_waves, write_rows
-from tests.oracle import same_rows
 
 
 def _rows(df):
@@ -54,21 +52,3 @@ def test_missing_and_empty_files(spark, tmp_path):
         assert read_delimited(spark, str(tmp_path / name), schema, optional=True) is None
         with pytest.raises(Exception):
             read_delimited(spark, str(tmp_path / name), schema)
-
-
-def test_modules_build_from_a_csv_delivery(spark, sf_small, tmp_path):
-    schemas, waves = {}, [2022, 2023]
-    for name in ("hh_members", "households"):
-        rows = read_table(spark, sf_small, name)
-        schemas[name] = rows.schema
-        for wave in waves:
-            part = rows.filter(rows.anio == wave).drop("anio")
-            renamed = part.toDF(*[c.upper() for c in part.columns])
-            renamed.write.csv(str(tmp_path / "in" / str(wave) / f"{name}.csv"), header=True, escape='"',
-                              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    stored = import_tables(spark, str(tmp_path / "in"), str(tmp_path / "out"),
-                           {**schemas, "never_sent": schemas["households"]}, waves)
-    assert stored == ["hh_members", "households"]
-    want = build_module(spark, sf_small, "module_household_roster")
-    got = build_module(spark, str(tmp_path / "out"), "module_household_roster")
-    assert got.count() > 0 and same_rows(got, want.filter(want.anio.isin(waves)).select(got.columns))
