@@ -14,11 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def exact_dedupe(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Drop exact repeats. With ``key``, rows equal on the key must be copies."""
-    return df.dropDuplicates(list(key)) if key else df.distinct()
-
-
 def _order_struct(order_by: Sequence[Column | str]) -> Column:
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     return F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(cols)])

@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import asdict
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -33,7 +35,7 @@ from natalis.operators import models as mdl
 from natalis.operators.dedupe import content_dedupe
 from natalis.operators.encode import text_encodings
 from natalis.operators.profile import adaptive_fills
-from natalis.operators.relational import join_small, lookup_join
+from natalis.operators.relational import lookup_join
 from natalis.operators.sampling import stratified_folds, stratified_split
 from natalis.plans.frames import BIRTH_KEY, WOMAN_KEY, recent_births
 from natalis.plans.survey import ID_COLUMNS, leaking_columns, master_table
@@ -257,8 +259,10 @@ def text_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:
             if isinstance(f.dataType, StringType) and f.name not in exclude]
 
 
-def fit_preparation(master: DataFrame) -> dict:
-    """Fill values and text vocabularies fitted on the master table's rows."""
+def fit_preparation(master: DataFrame) -> tuple[dict, DataFrame]:
+    """What turns master rows into features: fill values, and the code of each text answer.
+
+    The codes are a table (``column_name``, ``value``, ``code``): columns may have any number of answers."""
     protect = [*ID_COLUMNS, "anio"]
     cols = [c for c in master.columns if c not in protect]
     text = text_columns(master, protect)
@@ -274,29 +278,22 @@ def fit_preparation(master: DataFrame) -> dict:
     fills = fitted_fills(master, numeric) if numeric else {}
     filled = master.select(*[F.coalesce(blank_to_null(c), F.lit(modes.get(c))).alias(c)
                              for c in text], *ID_COLUMNS)
-    vocab = text_encodings(filled, text, ID_COLUMNS).collect() if text else []
-    return {"fills": fills, "modes": modes, "numeric": numeric, "text": text,
-            "vocab": [(r["column_name"], r["value"], r["code"]) for r in vocab]}
+    vocabulary = (text_encodings(filled, text, ID_COLUMNS).select("column_name", "value", "code") if text
+                  else master.sparkSession.range(0).selectExpr("'' column_name", "'' value", "0 code"))
+    return {"fills": fills, "modes": modes, "numeric": numeric, "text": text}, vocabulary
+
 
+def apply_preparation(master: DataFrame, prep: dict, vocabulary: DataFrame) -> DataFrame:
+    """Impute, encode text, label and drop leaking columns, ids and wave passed through.
 
-def apply_preparation(master: DataFrame, prep: dict) -> DataFrame:
-    """Impute, encode text, label and drop leaking columns, ids and wave passed through."""
-    spark = master.sparkSession
+    Answers that the vocabulary lacks share the code after its last one."""
+    unseen = {r["column_name"]: r["code"] + 1 for r in vocabulary.groupBy("column_name").agg(F.max("code").alias("code")).collect()}
     out = master
     for c in prep["text"]:
-        v = F.lower(F.coalesce(blank_to_null(c), F.lit(prep["modes"].get(c))))
-        out = out.withColumn(c, v)
-    if prep["vocab"]:
-        vocab = spark.createDataFrame(prep["vocab"], "column_name string, value string, code int")
-        for c in prep["text"]:
-            codes = [code for col, _, code in prep["vocab"] if col == c]
-            top = max(codes, default=-1)
-            vc = vocab.filter(F.col("column_name") == c).select(F.col("value").alias(c),
-                                                                 F.col("code").alias(f"_code_{c}"))
-            out = (join_small(out, vc, c, "left", rows=len(codes))
-                   .withColumn(c, F.when(F.col(c).isNull(), F.lit(None).cast("int"))
-                               .otherwise(F.coalesce(F.col(f"_code_{c}"), F.lit(top + 1))))
-                   .drop(f"_code_{c}"))
+        answer = F.lower(F.coalesce(blank_to_null(c), F.lit(prep["modes"].get(c))))
+        codes = vocabulary.filter(F.col("column_name") == c).select(F.col("value").alias(c), F.col("code").alias("_code"))
+        code = F.when(F.col(c).isNotNull(), F.coalesce("_code", F.lit(unseen.get(c, 0))))
+        out = out.withColumn(c, answer).join(codes, c, "left").withColumn(c, code).drop("_code")
     for c, v in prep["fills"].items():
         out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(v)))
     out = out.withColumn(LABEL, low_weight("peso_bebe_nacimiento_gr", "sexo_bebe"))
@@ -304,9 +301,9 @@ def apply_preparation(master: DataFrame, prep: dict) -> DataFrame:
     return out.drop(*drop)
 
 
-def training_table_from_master(master: DataFrame, prep: dict, test_size: float = 0.3,
+def training_table_from_master(master: DataFrame, prep: dict, vocabulary: DataFrame, test_size: float = 0.3,
                                seed: int = 42) -> DataFrame:
-    t = apply_preparation(master, prep)
+    t = apply_preparation(master, prep, vocabulary)
     t = content_dedupe(t, ID_COLUMNS, [F.col(c) for c in ID_COLUMNS])
     key = [*ID_COLUMNS, "anio"]
     return stratified_split(t, ["anio", LABEL], key, test_size, seed)
@@ -321,7 +318,8 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     # The preparation fits several statistics over the master table: store it once.
     master = master_table(spark, data_dir).checkpoint()
-    return training_table_from_master(master, fit_preparation(master))
+    prep, vocabulary = fit_preparation(master)
+    return training_table_from_master(master, prep, vocabulary.checkpoint())
 
 
 # ---------------------------------------------------------------- resumable stages
@@ -350,10 +348,19 @@ def _done(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def stage(spark: SparkSession, path: str, build) -> DataFrame:
-    """Write ``build()`` to ``path`` unless a completed copy is there; return the stored table."""
+def stage(spark: SparkSession, path: str, build, partition: Sequence[str] = ()) -> DataFrame:
+    """The table stored at ``path``, built if it isn't there. It is written elsewhere and then moved, so readers
+    never meet half of it; of two runs that build it at once, the first to end gives the table."""
     if not _done(spark, path):
-        build().write.mode("overwrite").parquet(path)
+        new = f"{path}-{uuid.uuid4().hex}"
+        build().write.partitionBy(*partition).parquet(new)
+        hadoop, gateway = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway
+        files = hadoop.FileContext.getFileContext(hadoop.Path(new).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+        try:
+            files.rename(hadoop.Path(new), hadoop.Path(path), gateway.new_array(hadoop.Options.Rename, 0))
+        except Py4JJavaError:
+            if not _done(spark, path):
+                raise
     return spark.read.parquet(path)
 
 
@@ -369,12 +376,17 @@ def run_selection(spark: SparkSession, data_dir: str, tag: str = "",
         return m.filter(F.col("anio").isin(*waves)) if waves else m
 
     m = stage(spark, f"{root}/master", master)
-    prep_path = f"{root}/preparation"
-    if not _done(spark, prep_path):
-        spark.createDataFrame([(json.dumps(fit_preparation(m)),)], "prep string").coalesce(1) \
-            .write.mode("overwrite").parquet(prep_path)
-    prep = json.loads(spark.read.parquet(prep_path).first()[0])
-    t = stage(spark, f"{root}/training_table", lambda: training_table_from_master(m, prep))
+    fitted: list = []
+
+    def preparation() -> tuple[dict, DataFrame]:
+        if not fitted:
+            fitted.extend(fit_preparation(m))
+        return fitted[0], fitted[1]
+
+    vocabulary = stage(spark, f"{root}/vocabulary", lambda: preparation()[1])
+    prep = json.loads(stage(spark, f"{root}/preparation", lambda: spark.createDataFrame(
+        [(json.dumps(preparation()[0]),)], "prep string").coalesce(1)).first()[0])
+    t = stage(spark, f"{root}/training_table", lambda: training_table_from_master(m, prep, vocabulary))
     feats = feature_columns(t)
     key = [*ID_COLUMNS, "anio"]
     train = t.filter(F.col("split") == "train").withColumnRenamed(LABEL, "y")
@@ -389,7 +401,7 @@ def run_selection(spark: SparkSession, data_dir: str, tag: str = "",
         model = mdl.fit(name, assembled(train, feats, fills, "y", key).checkpoint(),
                         mdl.ModelSettings(), key)
         mdl.save_fitted(model, model_path, {"threshold": threshold, "features": feats,
-                                            "fills": fills, "preparation": prep,
+                                            "fills": fills, "preparation": prep, "vocabulary": f"{root}/vocabulary",
                                             "settings": asdict(mdl.ModelSettings())})
     model, extra = mdl.load_fitted(model_path)
 
@@ -423,8 +435,7 @@ def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved(spark: SparkSession, model_path: str, master: DataFrame) -> DataFrame:
     """Score master-table rows with a saved model, its fills, encodings and threshold."""
     model, extra = mdl.load_fitted(model_path)
-    prep = extra["preparation"]
-    t = apply_preparation(master, prep)
+    t = apply_preparation(master, extra["preparation"], spark.read.parquet(extra["vocabulary"]))
     feats, fills = extra["features"], extra["fills"]
     for c in feats:
         if c not in t.columns:
@@ -457,9 +468,7 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for name in MODULE_BUILDERS:
         path = f"{root}/modules/{name}"
-        if not _done(spark, path):
-            build_module(spark, data_dir, name).write.mode("overwrite").partitionBy("anio") \
-                .parquet(path)
+        stage(spark, path, lambda: build_module(spark, data_dir, name), ["anio"])
         rows.append((name, path))
     run = run_selection(spark, data_dir)
     for name in ("master", "training_table", "cv_folds", "metricas_modelo",

@@ -38,9 +38,3 @@ def require_columns(df: DataFrame, columns: Sequence[str], what: str = "input")
     missing = [c for c in columns if c not in present]
     if missing:
         raise MissingColumnsError(f"{what}: missing required column(s) {missing}")
-
-
-def available_columns(df: DataFrame, wanted: Sequence[str]) -> list[str]:
-    """The wanted columns that exist, in the wanted order."""
-    present = set(df.columns)
-    return [c for c in wanted if c in present]

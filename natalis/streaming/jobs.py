@@ -128,7 +128,8 @@ def stream_birth_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     from natalis.operators import models as mdl
     from natalis.plans import modeling
     root = stream_folder(spark, data_dir, "birth_scoring")
-    model_path = f"{root}/model"
+    # The model belongs to one state of the tables: changed data are scored by a new one.
+    model_path = f"{modeling.run_folder(spark, data_dir, 'birth-scoring')}/model"
     if not modeling._done(spark, f"{model_path}/meta"):
         tr, _ = modeling._train_test(spark, data_dir)
         f = modeling.birth_features(spark, data_dir).filter(F.col("anio") < modeling.SCORE_WAVE)
