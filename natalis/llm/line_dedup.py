@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from natalis.llm.text import utf8_bytes
 
 WINDOW_LINES = 3
 _SPACE = " \t\r\v\f"
