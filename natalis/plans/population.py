@@ -1,13 +1,14 @@
-"""Estimates for the population, and women's histories by month."""
+"""Estimates for the population, women's histories by month, and repaired household locations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from natalis.functions.geo import great_circle_km
 from natalis.functions.text import strip_text
 from natalis.plans.frames import births_with_sex
-from natalis.plans.survey import latest_household_version
+from natalis.plans.survey import latest_household_version, load_provinces
 from natalis.sources.tables import read_table
 
 CLUSTER = ["anio", "region", "cluster"]
@@ -61,3 +62,38 @@ def reproductive_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pregnancies, births and contraceptive use of each woman as episodes of her monthly calendar."""
     calendar = read_table(spark, data_dir, "birth_calendar", ["caseid", "anio", "vcol", "vcal"])
     return episodes(calendar.withColumn("caseid", strip_text("caseid")).distinct())
+
+
+def repaired_locations(homes: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Households with valid district codes and coordinates, taken from neighbours where their own are broken.
+
+    Households of one survey cluster (``hv001``) are neighbours: their most frequent district and median
+    coordinates stand in. Valid values never change, and ``..._source`` says where each comes from."""
+    capitals = provinces.select("ubigeo_prov", "latitude", "longitude")
+    raw = strip_text("ubigeo")
+    code = F.when(F.length(raw) == 5, F.concat(F.lit("0"), raw)).otherwise(raw)
+    in_place = (F.abs("latitudy") <= 90) & (F.abs("longitudx") <= 180) & ~((F.col("latitudy") == 0) & (F.col("longitudx") == 0))
+    known = capitals.select(F.col("ubigeo_prov").alias("_known"))
+    province = F.when(F.length("code") == 6, F.concat(F.left("code", F.lit(4)), F.lit("00")))
+    own = (homes.select("hhid", "anio", strip_text("hv001").alias("cluster"), code.alias("code"), (F.length(raw) == 5).alias("padded"),
+                        F.when(in_place, F.col("latitudy")).alias("lat"), F.when(in_place, F.col("longitudx")).alias("lon"))
+           .join(known, province == F.col("_known"), "left")
+           .withColumn("code", F.when(F.col("_known").isNotNull(), F.col("code"))).drop("_known"))
+    by = ["anio", "cluster"]
+    common = (own.filter("code IS NOT NULL").groupBy(*by, "code").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy(*by).agg(F.min_by("code", F.struct(-F.col("n"), "code")).alias("common")))
+    middle = own.groupBy(*by).agg(F.median("lat").alias("mid_lat"), F.median("lon").alias("mid_lon"))
+    found = own.join(common, by, "left").join(middle, by, "left").select(
+        "hhid", "anio", F.coalesce("code", "common").alias("ubigeo"),
+        F.when(F.col("code").isNotNull(), F.when(F.col("padded"), "padded").otherwise("own"))
+        .when(F.col("common").isNotNull(), "neighbours").otherwise("none").alias("ubigeo_source"),
+        F.coalesce("lat", "mid_lat").alias("latitud"), F.coalesce("lon", "mid_lon").alias("longitud"),
+        F.when(F.col("lat").isNotNull(), "own").when(F.col("mid_lat").isNotNull(), "neighbours").otherwise("none").alias("location_source"))
+    distance = great_circle_km("latitud", "longitud", "latitude", "longitude").alias("distance_km_capital_province")
+    return (found.withColumn("ubigeo_prov", F.concat(F.left("ubigeo", F.lit(4)), F.lit("00"))).join(capitals, "ubigeo_prov", "left")
+            .select(*found.columns, distance))
+
+
+def repair_household_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current row of each household with its location repaired, so that no birth gets lost or a wrong distance."""
+    return repaired_locations(latest_household_version(spark, data_dir), load_provinces(spark, data_dir))

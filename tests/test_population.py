@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from natalis.plans.population import clustered_prevalence, episodes
+from natalis.plans.population import clustered_prevalence, episodes, repaired_locations
 
 
 def test_episodes_of_a_calendar(spark):
@@ -29,3 +29,19 @@ def test_prevalence_worked_by_hand(spark):
         assert one.prevalence == pytest.approx(3 / 8)
         assert one.standard_error == pytest.approx(math.sqrt(2 * 2 * (3 / 16) ** 2))
         assert (two.clusters, two.prevalence, two.standard_error) == (1, 1.0, None)
+
+
+def test_locations_come_from_neighbours_where_broken(spark):
+    provinces = spark.createDataFrame([("010100", -6.0, -77.0), ("150100", -12.0, -77.0)], "ubigeo_prov string, latitude double, longitude double")
+    nan = float("nan")
+    rows = [("own", " 1", "150101 ", -12.0, -77.0), ("padded", "1", "10102", -6.0, -76.0), ("unknown", "1", "999901", 0.0, 0.0),
+            ("tie", "1", None, 99.99, -77.0), ("nan", "1", "150103", nan, -77.0), ("again", "1", "150103", -12.5, 180.5),
+            ("alone", "2", "1501", None, -77.0)]
+    homes = spark.createDataFrame([(h, 2024, *r) for h, *r in rows], "hhid string, anio int, hv001 string, ubigeo string, latitudy double, longitudx double")
+    found = {r.hhid: tuple(r)[2:] for r in repaired_locations(homes, provinces).collect()}
+    assert len(found) == len(rows)
+    assert found["own"] == ("150101", "own", -12.0, -77.0, "own", 0.0)
+    assert found["padded"][:5] == ("010102", "padded", -6.0, -76.0, "own") and 110 < found["padded"][5] < 111
+    assert found["unknown"][:5] == found["tie"][:5] == ("150103", "neighbours", -9.0, -76.5, "neighbours")
+    assert found["nan"][:5] == found["again"][:5] == ("150103", "own", -9.0, -76.5, "neighbours")
+    assert found["alone"] == (None, "none", None, None, "none", None)
