@@ -23,6 +23,7 @@ from dataclasses import asdict
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -34,6 +35,7 @@ from natalis.operators import evaluation as ev
 from natalis.operators import models as mdl
 from natalis.operators.dedupe import content_dedupe
 from natalis.operators.encode import text_encodings
+from natalis.operators.neighbors import resample
 from natalis.operators.profile import adaptive_fills
 from natalis.operators.relational import lookup_join
 from natalis.operators.sampling import stratified_folds, stratified_split
@@ -179,34 +181,44 @@ def prepared_folds(frame: DataFrame, features: Sequence[str], key: Sequence[str]
         return list(pool.map(split, range(k)))
 
 
-def cross_validate(frame: DataFrame, features: Sequence[str], key: Sequence[str],
-                   names: Sequence[str] = tuple(mdl.MODEL_NAMES), k: int = 5,
-                   settings: mdl.ModelSettings | None = None,
-                   label: str = "y") -> tuple[DataFrame, DataFrame]:
-    """Stratified k-fold CV of each model. Returns (fold metrics, scored fold rows).
+Folds = Sequence[tuple[DataFrame, DataFrame]]
+
+
+def judge_models(parts: Folds, key: Sequence[str], settings: mdl.ModelSettings, names: Sequence[str] = tuple(mdl.MODEL_NAMES),
+                 metric: str = "f1", train_key: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fit each model on each fold's fitting rows and score its held-out rows. Returns (fold metrics,
+    scored rows). ``train_key`` identifies fitting rows where ``key`` doesn't.
 
     Boosted models stop when the scored fold's PR area no longer rises, and score with
     their best round.
     """
-    settings = settings or mdl.ModelSettings()
-    parts = prepared_folds(frame, features, key, k, settings, label)
+    train_key = train_key or key
 
     def fit_fold(task: tuple[str, int]) -> DataFrame:
         name, f = task
         rest, held_out = parts[f]
         if name in mdl.ROUND_SETTING:
-            scored, _ = mdl.fit_until_no_gain(name, rest, held_out, settings, key)
+            scored, _ = mdl.fit_until_no_gain(name, rest, held_out, settings, train_key)
         else:
-            scored = mdl.fit(name, rest, settings, key).transform(held_out)
+            scored = mdl.fit(name, rest, settings, train_key).transform(held_out)
         return scored.select(F.lit(name).alias("modelo"), F.lit(f).alias("fold"), *key,
                              F.col("label").cast("int").alias("y"), "probability")
 
     # Fits are independent and seeded, and each is a long row of small jobs: submit several at
     # once, those with the most rounds first.
-    tasks = sorted(((name, f) for name in names for f in range(k)), key=lambda t: t[0] not in mdl.ROUND_SETTING)
+    tasks = sorted(((name, f) for name in names for f in range(len(parts))), key=lambda t: t[0] not in mdl.ROUND_SETTING)
     with ThreadPoolExecutor(settings.parallelism) as pool:
         scored = reduce(DataFrame.unionByName, pool.map(fit_fold, tasks)).checkpoint()
-    return fold_metrics(scored, ["modelo", "fold"]), scored
+    return fold_metrics(scored, ["modelo", "fold"], metric), scored
+
+
+def cross_validate(frame: DataFrame, features: Sequence[str], key: Sequence[str],
+                   names: Sequence[str] = tuple(mdl.MODEL_NAMES), k: int = 5,
+                   settings: mdl.ModelSettings | None = None,
+                   label: str = "y", metric: str = "f1") -> tuple[DataFrame, DataFrame]:
+    """Stratified k-fold CV of each model. Returns (fold metrics, scored fold rows)."""
+    settings = settings or mdl.ModelSettings()
+    return judge_models(prepared_folds(frame, features, key, k, settings, label), key, settings, names, metric)
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,6 +228,35 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select("modelo", F.col("fold").cast("int"), "threshold", *METRIC_COLUMNS)
 
 
+def resampled_folds(parts: Folds, features: Sequence[str], key: Sequence[str], seed: int, parallelism: int = 8) -> tuple[Folds, int]:
+    """Folds whose fitting rows are oversampled and cleaned, identified by ``row``, and how many rows were added.
+    Held-out rows stay as they are and lend no neighbours."""
+    def more(part: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, DataFrame, int]:
+        x = vector_to_array("features")
+        rest = part[0].select(*key, "label", *[x[i].alias(c) for i, c in enumerate(features)])
+        rows, added = resample(rest, key, features, "label", seed=seed)
+        return mdl.assemble(rows, features).select("row", "label", "features").checkpoint(), part[1], added
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        found = list(pool.map(more, parts))
+    return [f[:2] for f in found], sum(f[2] for f in found)
+
+
+def resampling_effect(spark: SparkSession, data_dir: str, seed: int = 42, threshold_metric: str = "f1",
+                      drop_features: Sequence[str] = ()) -> DataFrame:
+    """Mean fold metrics of each classifier with class weights alone, and with the fitting rows oversampled and cleaned too."""
+    settings = mdl.ModelSettings(seed=seed)
+    features = [c for c in MODEL_FEATURES if c not in drop_features]
+    births = birth_features(spark, data_dir).filter(F.col("anio") < SCORE_WAVE)
+    parts = prepared_folds(births, features, BIRTH_KEY, 5, settings)
+    more, added = resampled_folds(parts, features, BIRTH_KEY, seed, settings.parallelism)
+    plain, _ = judge_models(parts, BIRTH_KEY, settings, metric=threshold_metric)
+    changed, _ = judge_models(more, BIRTH_KEY, settings, metric=threshold_metric, train_key=["row"])
+    both = (plain.withColumns({"resampled": F.lit(False), "synthetic_rows": F.lit(0).cast("long")})
+            .unionByName(changed.withColumns({"resampled": F.lit(True), "synthetic_rows": F.lit(added).cast("long")})))
+    return both.groupBy("modelo", "resampled", "synthetic_rows").agg(*[F.avg(c).alias(c) for c in ("auc_roc", "auc_pr", "f1", "mcc")])
+
+
 def leaderboard(fold_rows: DataFrame) -> DataFrame:
     """Mean fold metrics per model as percent strings; the best by rounded mean PR area."""
     agg = fold_rows.groupBy("modelo").agg(
@@ -365,10 +406,15 @@ def stage(spark: SparkSession, path: str, build, partition: Sequence[str] = ())
 
 
 def run_selection(spark: SparkSession, data_dir: str, tag: str = "",
-                  waves: Sequence[int] | None = None) -> dict:
+                  waves: Sequence[int] | None = None, *, settings: mdl.ModelSettings | None = None,
+                  threshold_metric: str = "f1", drop_features: Sequence[str] = ()) -> dict:
     """Master table -> training table -> CV leaderboard -> refit winner -> scored hold-out,
-    importances and saved model. Each stage is stored and reused on a rerun."""
-    root = run_folder(spark, data_dir, tag)
+    importances and saved model. Each stage is stored and reused on a rerun with the same choices.
+
+    ``settings`` holds the seed of split, folds and models; ``threshold_metric`` is what the decision
+    threshold maximises; ``drop_features`` are columns that no model may use."""
+    settings = settings or mdl.ModelSettings()
+    root = run_folder(spark, data_dir, f"{tag}|{settings}|{threshold_metric}|{sorted(drop_features)}")
     ensure_checkpoint_dir(spark)
 
     def master():
@@ -386,12 +432,12 @@ def run_selection(spark: SparkSession, data_dir: str, tag: str = "",
     vocabulary = stage(spark, f"{root}/vocabulary", lambda: preparation()[1])
     prep = json.loads(stage(spark, f"{root}/preparation", lambda: spark.createDataFrame(
         [(json.dumps(preparation()[0]),)], "prep string").coalesce(1)).first()[0])
-    t = stage(spark, f"{root}/training_table", lambda: training_table_from_master(m, prep, vocabulary))
-    feats = feature_columns(t)
+    t = stage(spark, f"{root}/training_table", lambda: training_table_from_master(m, prep, vocabulary, seed=settings.seed))
+    feats = [c for c in feature_columns(t) if c not in drop_features]
     key = [*ID_COLUMNS, "anio"]
     train = t.filter(F.col("split") == "train").withColumnRenamed(LABEL, "y")
     cv = stage(spark, f"{root}/cv_folds",
-               lambda: cross_validate(train, feats, key)[0])
+               lambda: cross_validate(train, feats, key, settings=settings, metric=threshold_metric)[0])
     board = stage(spark, f"{root}/metricas_modelo", lambda: leaderboard(cv))
     best = board.filter("best").first()
     name, threshold = best["modelo"], float(best["threshold"])
@@ -399,10 +445,10 @@ def run_selection(spark: SparkSession, data_dir: str, tag: str = "",
     fills = fitted_fills(train, feats)
     if not _done(spark, model_path + "/meta"):
         model = mdl.fit(name, assembled(train, feats, fills, "y", key).checkpoint(),
-                        mdl.ModelSettings(), key)
+                        settings, key)
         mdl.save_fitted(model, model_path, {"threshold": threshold, "features": feats,
                                             "fills": fills, "preparation": prep, "vocabulary": f"{root}/vocabulary",
-                                            "settings": asdict(mdl.ModelSettings())})
+                                            "settings": asdict(settings)})
     model, extra = mdl.load_fitted(model_path)
 
     def scored():
@@ -464,13 +510,12 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per stage with its stored row count.
     """
     from natalis.plans.modules import MODULE_BUILDERS, build_module
-    root = run_folder(spark, data_dir)
-    rows = []
+    run = run_selection(spark, data_dir)
+    root, rows = run["root"], []
     for name in MODULE_BUILDERS:
         path = f"{root}/modules/{name}"
         stage(spark, path, lambda: build_module(spark, data_dir, name), ["anio"])
         rows.append((name, path))
-    run = run_selection(spark, data_dir)
     for name in ("master", "training_table", "cv_folds", "metricas_modelo",
                  "datos_con_probabilidad", "importancia_variables"):
         rows.append((name, f"{root}/{name}"))
