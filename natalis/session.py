@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+PLANNED_BROADCAST_KEY = "spark.sql.autoBroadcastJoinThreshold"
+MEASURED_BROADCAST_KEY = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 
 def build_session(master: str | None = None, app: str = "natalis",
@@ -42,6 +44,18 @@ def build_session(master: str | None = None, app: str = "natalis",
     return spark
 
 
+def broadcast_by_measured_size(spark: SparkSession) -> None:
+    """Let joins broadcast a side only when its rows, once shuffled, measure below the threshold.
+
+    Before a query runs, Spark knows only the size of the files. Coded answers compress well: a few
+    megabytes of Parquet can be millions of rows, which as a broadcast table fill the driver's memory.
+    """
+    if spark.conf.get(PLANNED_BROADCAST_KEY) != "-1":
+        if spark.conf.get(MEASURED_BROADCAST_KEY, None) is None:
+            spark.conf.set(MEASURED_BROADCAST_KEY, spark.conf.get(PLANNED_BROADCAST_KEY))
+        spark.conf.set(PLANNED_BROADCAST_KEY, "-1")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from natalis.session import broadcast_by_measured_size
+
 
 class MissingColumnsError(ValueError):
     """A required input column is absent from a table."""
@@ -24,8 +26,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
     """Read one table, keeping only ``columns`` (all when ``None``).
 
-    Raises :class:`MissingColumnsError` naming every absent column.
+    Raises :class:`MissingColumnsError` naming every absent column. Joins of the session broadcast
+    by measured size from then on.
     """
+    broadcast_by_measured_size(spark)
     df = spark.read.parquet(table_path(data_dir, name))
     if columns is None:
         return df
