@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 import math
 import pickle
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -28,7 +29,7 @@ from natalis.operators.ranking import running_totals
 BLOCK_ROWS = 500_000
 BINS = 64
 UNIT = 1 << 24
-ROUNDS_STORED = 25  # rounds between two stored states of a large table
+ROUNDS_STORED = 25  # rounds between two checkpoints of a large table
 TREES_AT_ONCE = 50
 
 
@@ -110,6 +111,16 @@ class Block:
     def __init__(self, bins: np.ndarray, label: np.ndarray, key: np.ndarray):
         self.bins, self.label, self.key = bins, label.astype(bool), key
         self.margin, self.done = np.zeros(len(bins)), 0
+        self.drawn: tuple | None = None  # the sample of the tree that is growing
+
+    def _sample(self, number: int, s: TreeSettings, base: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows that a boosted tree sees, their gradients and their curvatures: the same for all its levels."""
+        if self.drawn is None or self.drawn[0] != number:
+            rows = np.flatnonzero(_mixed(self.key, s.seed + number) <= np.uint64(min(int(s.row_share * 2.0 ** 64), 2 ** 64 - 1)))
+            chance = 1 / (1 + np.exp(-(base + self.margin[rows])))
+            weight = np.where(self.label[rows], s.positive_weight, 1.0) * UNIT
+            self.drawn = number, rows, np.rint(weight * (chance - self.label[rows])), np.rint(weight * chance * (1 - chance))
+        return self.drawn[1:]
 
     def _nodes(self, tree: dict, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         bins = self.bins[rows]
@@ -130,16 +141,16 @@ class Block:
 
     def gradient_sums(self, tree: dict, number: int, level: int, features: np.ndarray, s: TreeSettings, base: float) -> np.ndarray:
         """Gradients, curvatures and rows by node of the level, feature and bin."""
-        rows = np.flatnonzero(_mixed(self.key, s.seed + number) <= np.uint64(min(int(s.row_share * 2.0 ** 64), 2 ** 64 - 1)))
-        chance = 1 / (1 + np.exp(-(base + self.margin[rows])))
-        weight = np.where(self.label[rows], s.positive_weight, 1.0) * UNIT
+        rows, gradient, curvature = self._sample(number, s, base)
         node = self._nodes(tree, rows) - (2 ** level - 1)
         live = node >= 0
-        cells = ((node[live, None] * len(features) + np.arange(len(features))) * BINS + self.bins[rows[live]][:, features]).ravel()
-        shape = (2 ** level, len(features), BINS)
-        values = (weight * (chance - self.label[rows]), weight * chance * (1 - chance), np.ones(len(rows)))
-        return np.stack([np.bincount(cells, np.repeat(np.rint(v[live]), len(features)), math.prod(shape)).astype(np.int64).reshape(shape)
-                         for v in values])
+        first, bins = node[live] * BINS, self.bins[rows[live]]
+        out = np.empty((3, 2 ** level, len(features), BINS), np.int64)
+        for i, feature in enumerate(features):
+            cells = first + bins[:, feature]
+            for total, values in zip(out, (gradient[live], curvature[live], None)):
+                total[:, i] = np.bincount(cells, values, 2 ** level * BINS).reshape(-1, BINS)
+        return out
 
     def digit_counts(self, salts: range, prefixes: np.ndarray, digit: int) -> np.ndarray:
         """For each tree the negatives whose hash begins with its prefix, by the next eight bits."""
@@ -313,29 +324,42 @@ def fit_trees(rows: DataFrame, key: Sequence[str], pos: int, neg: int, s: TreeSe
     return Trees(stacked["feature"], padded[stacked["feature"], stacked["bin"]], stacked["value"], stacked["gain"], stacked["rows"], base, s.forest)
 
 
+def _added_up(parts: Iterator[np.ndarray]) -> Iterator[bytes]:
+    """The sum of some arrays, packed: most cells of a deep level are 0. Nothing if there are none."""
+    total = None
+    for part in parts:
+        total = part if total is None else total + part
+    if total is not None:
+        yield zlib.compress(pickle.dumps(total), 1)
+
+
+def _unpacked(part: bytes) -> np.ndarray:
+    return pickle.loads(zlib.decompress(part))
+
+
 def _grow_on_blocks(stored: DataFrame, grow: Callable) -> list[dict]:
-    """Grow trees on many blocks: Spark adds up the sums of each level. The blocks' margins are brought up
-    to date and checkpointed every few rounds; in between, tasks add the latest trees themselves."""
+    """Grow trees on many blocks: Spark adds up the sums of each level, and only their total reaches the
+    driver. Every tree is added to the blocks' margins once; they are checkpointed every few rounds."""
     blocks = stored.rdd.map(lambda r: pickle.loads(r["block"])).persist(StorageLevel.MEMORY_AND_DISK)
-    latest: list[dict] = []
-    first = 0
+    older = None
 
     def total(sums: Callable[[Block], np.ndarray]) -> np.ndarray:
-        trees, start = latest, first
-        return blocks.map(lambda block: sums(block.caught_up(trees, start))).treeReduce(np.add)
+        by_task = blocks.mapPartitions(lambda part: _added_up(map(sums, part)))
+        return _unpacked(by_task.repartition(1).mapPartitions(lambda parts: _added_up(map(_unpacked, parts))).first())
 
     def advance(trees: list[dict]) -> None:
-        nonlocal blocks, latest, first
-        latest = trees[first:]
-        if len(latest) == ROUNDS_STORED:
-            new, start, old = latest, first, blocks
-            blocks = old.map(lambda block: block.caught_up(new, start)).persist(StorageLevel.MEMORY_AND_DISK)
+        nonlocal blocks, older
+        if older is not None:
+            older.unpersist()
+        new, start, older = trees[-1:], len(trees) - 1, blocks
+        # The next tree's first level stores these blocks; until then they are made from the older ones.
+        blocks = older.map(lambda block: block.caught_up(new, start)).persist(StorageLevel.MEMORY_AND_DISK)
+        if len(trees) % ROUNDS_STORED == 0:
             blocks.checkpoint()
-            blocks.count()
-            old.unpersist()
-            latest, first = [], len(trees)
 
     try:
         return grow(total, advance)
     finally:
-        blocks.unpersist()
+        for each in (blocks, older):
+            if each is not None:
+                each.unpersist()

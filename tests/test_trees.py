@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from natalis.operators import trees
 from natalis.operators.trees import Trees, TreeSettings, fit_trees
 
 SETTINGS = {
@@ -54,6 +55,14 @@ def test_forest_samples_are_balanced_and_leave_no_row_out(spark):
     assert np.allclose(forest.value[:, 0], 0.5)
 
 
+def test_a_boosted_tree_draws_its_rows_once_for_all_levels(monkeypatch):
+    x, y = _rows()
+    block, draws, mixed = trees.Block(x[:, [1, 3]].astype(np.uint8), y, np.arange(len(y), dtype=np.uint64)), [], trees._mixed
+    monkeypatch.setattr(trees, "_mixed", lambda key, salt: draws.append(salt) or mixed(key, salt))
+    grown = trees._boost(lambda sums: sums(block), block.caught_up, 2, 0.0, TreeSettings(3, 3, rate=0.1))
+    assert all((tree["feature"][1:3] >= 0).any() for tree in grown) and len(draws) == 3
+
+
 def test_limits_on_leaves(spark):
     x, y = _rows()
     wide = _fitted(spark, x, y, SETTINGS["wide"])
