@@ -3,7 +3,10 @@
 A level of a tree needs only one thing of the training rows: for each node, feature and bin the
 sum of their gradients. Rows lie in blocks, and these sums are added up over all blocks before
 the splits are chosen. A table of up to ``BLOCK_ROWS`` rows is one block, which a single task can
-grow all trees on; more rows lie in many blocks, and Spark adds up their sums for every level.
+grow all trees on. More rows lie in many blocks:
+
+* Boosted trees follow one another. Spark adds up the sums of every level, and their small total reaches the driver.
+* Forest trees grow side by side and deep. Each tree's sums are added up, and its splits chosen, on an executor.
 
 Gradients are whole numbers (multiples of ``2 ** -24``) and rows are sampled by a hash of their
 key, so the sums, and with them the trees, are the same however the rows are laid out.
@@ -105,50 +108,79 @@ def _mixed(key: np.ndarray, salt: int) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
+@dataclass
+class Drawn:
+    """The rows that a growing boosted tree sees, and the node that each has reached."""
+    number: int
+    rows: np.ndarray
+    gradient: np.ndarray
+    curvature: np.ndarray
+    bins: np.ndarray
+    node: np.ndarray
+    level: int = 0
+
+    def descend(self, tree: dict, level: int) -> np.ndarray:
+        for _ in range(self.level, level):
+            self.node = _next(tree, self.node, self.bins)
+        self.level = level
+        return self.node
+
+
+def _next(tree: dict, node: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """Each row's node one level further down, or the same at a leaf. ``bins`` has a row for each feature."""
+    feature = tree["feature"][node]
+    down = 2 * node + 1 + (bins.ravel()[np.maximum(feature, 0) * bins.shape[1] + np.arange(len(node))] > tree["bin"][node])
+    return np.where(feature >= 0, down, node)
+
+
 class Block:
     """Some training rows: binned features, label, hashed key and the boosted margin so far."""
 
     def __init__(self, bins: np.ndarray, label: np.ndarray, key: np.ndarray):
-        self.bins, self.label, self.key = bins, label.astype(bool), key
+        self.bins, self.label, self.key = np.ascontiguousarray(bins.T), label.astype(bool), key
         self.margin, self.done = np.zeros(len(bins)), 0
-        self.drawn: tuple | None = None  # the sample of the tree that is growing
+        self.drawn: Drawn | None = None  # the sample of the tree that is growing
 
-    def _sample(self, number: int, s: TreeSettings, base: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _sample(self, number: int, s: TreeSettings, base: float) -> Drawn:
         """Rows that a boosted tree sees, their gradients and their curvatures: the same for all its levels."""
-        if self.drawn is None or self.drawn[0] != number:
+        if self.drawn is None or self.drawn.number != number:
             rows = np.flatnonzero(_mixed(self.key, s.seed + number) <= np.uint64(min(int(s.row_share * 2.0 ** 64), 2 ** 64 - 1)))
             chance = 1 / (1 + np.exp(-(base + self.margin[rows])))
             weight = np.where(self.label[rows], s.positive_weight, 1.0) * UNIT
-            self.drawn = number, rows, np.rint(weight * (chance - self.label[rows])), np.rint(weight * chance * (1 - chance))
-        return self.drawn[1:]
+            self.drawn = Drawn(number, rows, np.rint(weight * (chance - self.label[rows])), np.rint(weight * chance * (1 - chance)),
+                               self.bins[:, rows], np.zeros(len(rows), np.int64))
+        return self.drawn
 
-    def _nodes(self, tree: dict, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
-        bins = self.bins[rows]
-        node, at = np.zeros(len(bins), np.int64), np.arange(len(bins))
-        while True:
-            feature = tree["feature"][node]
-            inner = feature >= 0
-            if not inner.any():
-                return node
-            node = np.where(inner, 2 * node + 1 + (bins[at, feature] > tree["bin"][node]), node)
+    def _nodes(self, tree: dict, rows: np.ndarray) -> np.ndarray:
+        bins, node = self.bins[:, rows], np.zeros(len(rows), np.int64)
+        while (tree["feature"][node] >= 0).any():
+            node = _next(tree, node, bins)
+        return node
 
     def caught_up(self, trees: list[dict], first: int = 0) -> Block:
         """Add the trees that the margin lacks; ``trees`` begin with number ``first``."""
-        for tree in trees[self.done - first:]:
-            self.margin += tree["value"][self._nodes(tree)]
+        for number in range(self.done, first + len(trees)):
+            tree, rest = trees[number - first], np.ones(len(self.margin), bool)
+            if self.drawn is not None and self.drawn.number == number:
+                # The tree's own rows are at a leaf, or below one if splits were taken back since.
+                node = self.drawn.descend(tree, self.drawn.level + 1)
+                self.margin[self.drawn.rows] += tree["value"][_leaf_above(tree)[node]]
+                rest[self.drawn.rows] = False
+            rows = np.flatnonzero(rest)
+            self.margin[rows] += tree["value"][self._nodes(tree, rows)]
             self.done += 1
         return self
 
     def gradient_sums(self, tree: dict, number: int, level: int, features: np.ndarray, s: TreeSettings, base: float) -> np.ndarray:
         """Gradients, curvatures and rows by node of the level, feature and bin."""
-        rows, gradient, curvature = self._sample(number, s, base)
-        node = self._nodes(tree, rows) - (2 ** level - 1)
-        live = node >= 0
-        first, bins = node[live] * BINS, self.bins[rows[live]]
+        own = self._sample(number, s, base)
+        node = own.descend(tree, level) - (2 ** level - 1)
+        live = slice(None) if (node >= 0).all() else np.flatnonzero(node >= 0)
+        first, gradient, curvature = node[live] * BINS, own.gradient[live], own.curvature[live]
         out = np.empty((3, 2 ** level, len(features), BINS), np.int64)
         for i, feature in enumerate(features):
-            cells = first + bins[:, feature]
-            for total, values in zip(out, (gradient[live], curvature[live], None)):
+            cells = first + own.bins[feature][live]
+            for total, values in zip(out, (gradient, curvature, None)):
                 total[:, i] = np.bincount(cells, values, 2 ** level * BINS).reshape(-1, BINS)
         return out
 
@@ -162,19 +194,31 @@ class Block:
         return np.array(out, np.int64)
 
     def class_sums(self, trees: list[dict], salts: range, limits: np.ndarray, level: int, drawn: list[np.ndarray]) -> np.ndarray:
-        """Negatives and positives of each tree's sample by node of the level, drawn feature and bin."""
+        """For each tree, the negatives and positives of its sample by node of the level, drawn feature and bin."""
         out = []
         for tree, salt, limit, features in zip(trees, salts, limits, drawn):
             rows = np.flatnonzero(self.label | (_mixed(self.key, salt) <= limit))
             node = self._nodes(tree, rows) - (2 ** level - 1)
             rows, node = rows[node >= 0], node[node >= 0]
             own, k = features[node], features.shape[1]
-            cells = ((node[:, None] * k + np.arange(k)) * BINS + self.bins[rows[:, None], own]) * 2 + self.label[rows, None]
+            cells = ((node[:, None] * k + np.arange(k)) * BINS + self.bins[own, rows[:, None]]) * 2 + self.label[rows, None]
             out.append(np.bincount(cells.ravel(), minlength=2 ** level * k * BINS * 2).reshape(2 ** level, k, BINS, 2))
-        return np.moveaxis(np.array(out, np.int64), -1, 0)
+        return np.array(out, np.int64)
 
 
 Total = Callable[[Callable[[Block], np.ndarray]], np.ndarray]  # applies a function to all blocks and adds up
+#: The same where the first axis counts trees: each tree's total goes to the second function, and its results are returned.
+ForEach = Callable[[Callable[[Block], np.ndarray], Callable[[int, np.ndarray], dict]], list[dict]]
+
+
+def _leaf_above(tree: dict) -> np.ndarray:
+    """For each node the leaf at which a row on its way there stops."""
+    stop = np.arange(len(tree["feature"]))
+    for i in range(1, len(stop)):
+        above = stop[(i - 1) // 2]
+        if tree["feature"][above] < 0:
+            stop[i] = above
+    return stop
 
 
 def _empty(depth: int) -> dict:
@@ -211,8 +255,9 @@ def _keep_best(tree: dict, max_leaves: int) -> None:
     tree["feature"][[i for i in range(len(tree["feature"])) if i not in kept]] = -1
 
 
-def _boost(total: Total, advance: Callable[[list[dict]], None], n_features: int, base: float, s: TreeSettings) -> list[dict]:
-    trees: list[dict] = []
+def _boost(total: Total, advance: Callable[[list[dict]], None], n_features: int, base: float, s: TreeSettings,
+           begin: Sequence[dict] = ()) -> list[dict]:
+    trees = list(begin)
     n_drawn = max(1, int(s.feature_share * n_features))
 
     def strength(sums: np.ndarray) -> np.ndarray:
@@ -224,7 +269,7 @@ def _boost(total: Total, advance: Callable[[list[dict]], None], n_features: int,
     def value(sums: np.ndarray) -> np.ndarray:
         return -s.rate * np.sign(sums[0]) * strength(sums) / (sums[1] / UNIT + s.l2 + 1e-12)
 
-    for number in range(s.trees):
+    for number in range(len(trees), s.trees):
         features = np.sort(np.random.default_rng((s.seed, number)).permutation(n_features)[:n_drawn])
         tree = _empty(s.depth)
         for level in range(s.depth):
@@ -241,7 +286,7 @@ def _boost(total: Total, advance: Callable[[list[dict]], None], n_features: int,
     return trees
 
 
-def _balanced_forest(total: Total, n_features: int, pos: int, neg: int, s: TreeSettings) -> list[dict]:
+def _balanced_forest(total: Total, for_each: ForEach, n_features: int, pos: int, neg: int, s: TreeSettings) -> list[dict]:
     grown: list[dict] = []
     n_drawn = max(1, int(math.sqrt(n_features)))
     for start in range(0, s.trees, TREES_AT_ONCE):
@@ -256,15 +301,18 @@ def _balanced_forest(total: Total, n_features: int, pos: int, neg: int, s: TreeS
             limits = limits << np.uint64(8) | found.astype(np.uint64)
         for level in range(s.depth):
             drawn = [np.random.default_rng((s.seed, salt, level)).random((2 ** level, n_features)).argsort(axis=1)[:, :n_drawn] for salt in salts]
-            sums = total(lambda block: block.class_sums(trees, salts, limits, level, drawn))
-            for i, tree in enumerate(trees):
-                own = np.stack([sums[1, i], sums[:, i].sum(axis=0)])  # positives, rows
+
+            def split(i: int, sums: np.ndarray) -> dict:
+                own = np.stack([sums[..., 1], sums.sum(axis=-1)])  # positives, rows
                 left, every = own.cumsum(axis=-1)[..., :-1], own.sum(axis=-1, keepdims=True)
                 right = every - left
                 allowed = (left[1] >= s.min_leaf) & (right[1] >= s.min_leaf)
                 squares = [x[0] ** 2 / np.maximum(x[1], 1) for x in (left, right, every)]
                 gain = np.where(allowed, 2 * (squares[0] + squares[1] - squares[2]), 0)  # Gini impurity times rows
-                _split(tree, level, left, every, gain, drawn[i], lambda x: x[0] / np.maximum(x[1], 1))
+                _split(trees[i], level, left, every, gain, drawn[i], lambda x: x[0] / np.maximum(x[1], 1))
+                return trees[i]
+
+            trees = for_each(lambda block: block.class_sums(trees, salts, limits, level, drawn), split)
         grown += trees
     return grown
 
@@ -290,33 +338,46 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 
 def fit_trees(rows: DataFrame, key: Sequence[str], pos: int, neg: int, s: TreeSettings, *, features: Column | None = None,
-              label: str = "label", block_rows: int = BLOCK_ROWS) -> Trees:
-    """Fit trees on rows with an array of numbers, ``features``, and a 0/1 ``label``."""
+              label: str = "label", block_rows: int = BLOCK_ROWS, begin: Trees | None = None) -> Trees:
+    """Fit trees on rows with an array of numbers, ``features``, and a 0/1 ``label``. Boosting goes on from
+    ``begin``, trees fitted to the same rows with the same settings, as if it had never stopped."""
     features = F.col("features") if features is None else features
     edges = bin_edges(rows, features)
+    known = [] if begin is None else _binned(begin, edges)
     base = 0.0 if s.forest else math.log(max(pos * s.positive_weight, 0.5) / max(neg, 0.5))
 
-    def block_of(batch: pa.Table | pa.RecordBatch) -> Block:
-        x = matrix(batch.column("features"))
-        bins = np.stack([np.searchsorted(e, x[:, i]) for i, e in enumerate(edges)], axis=1).astype(np.uint8)
-        return Block(bins, batch.column("label").to_numpy(), batch.column("key").to_numpy().view(np.uint64))
-
-    def grow(total: Total, advance: Callable[[list[dict]], None]) -> list[dict]:
-        return _balanced_forest(total, len(edges), pos, neg, s) if s.forest else _boost(total, advance, len(edges), base, s)
+    def block_of(batches: Iterator[pa.RecordBatch]) -> Block:
+        parts = [(np.zeros((0, len(edges)), np.uint8), np.zeros(0, np.int32), np.zeros(0, np.uint64))]
+        for batch in batches:
+            x = matrix(batch.column("features"))
+            bins = np.stack([np.searchsorted(e, x[:, i]) for i, e in enumerate(edges)], axis=1).astype(np.uint8)
+            parts.append((bins, batch.column("label").to_numpy(), batch.column("key").to_numpy().view(np.uint64)))
+        return Block(*map(np.concatenate, zip(*parts))).caught_up(known)
 
     def grow_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = block_of(pa.Table.from_batches(list(batches)).combine_chunks().to_batches()[0])
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(grow(lambda f: f(block), block.caught_up))], pa.binary())], ["trees"])
+        block = block_of(batches)
+        yield _as_batch(_balanced_forest(lambda f: f(block), lambda f, choose: [choose(i, x) for i, x in enumerate(f(block))], len(edges), pos, neg, s)
+                        if s.forest else _boost(lambda f: f(block), block.caught_up, len(edges), base, s, known))
 
     def store_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, n = [], 0
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(block_of(batch))], pa.binary())], ["block"])
+            own.append(batch)
+            n += len(batch)
+            if n >= block_rows:
+                yield _as_batch(block_of(own))
+                own, n = [], 0
+        if own:
+            yield _as_batch(block_of(own))
 
     narrow = rows.select(features.alias("features"), F.col(label).cast("int").alias("label"), F.xxhash64(*key).alias("key"))
-    if pos + neg <= block_rows:
-        trees = pickle.loads(narrow.coalesce(1).mapInArrow(grow_here, "trees binary").first()["trees"])
+    blocks = -(-(pos + neg) // block_rows)
+    if blocks <= 1:
+        trees = _fetched(narrow.coalesce(1).mapInArrow(grow_here, "packed binary"))
     else:
-        trees = _grow_on_blocks(narrow.mapInArrow(store_block, "block binary"), grow)
+        stored = narrow.repartition(min(blocks, 2 * rows.sparkSession.sparkContext.defaultParallelism)).mapInArrow(store_block, "packed binary")
+        trees = _grow_on_blocks(stored, lambda total, for_each, advance: (
+            _balanced_forest(total, for_each, len(edges), pos, neg, s) if s.forest else _boost(total, advance, len(edges), base, s, known)))
     stacked = {c: np.stack([t[c] for t in trees]) for c in ("feature", "bin", "value", "gain", "rows")}
     padded = np.full((len(edges), BINS), np.inf)
     for i, e in enumerate(edges):
@@ -324,28 +385,54 @@ def fit_trees(rows: DataFrame, key: Sequence[str], pos: int, neg: int, s: TreeSe
     return Trees(stacked["feature"], padded[stacked["feature"], stacked["bin"]], stacked["value"], stacked["gain"], stacked["rows"], base, s.forest)
 
 
-def _added_up(parts: Iterator[np.ndarray]) -> Iterator[bytes]:
-    """The sum of some arrays, packed: most cells of a deep level are 0. Nothing if there are none."""
-    total = None
-    for part in parts:
-        total = part if total is None else total + part
-    if total is not None:
-        yield zlib.compress(pickle.dumps(total), 1)
+def _binned(trees: Trees, edges: list[np.ndarray]) -> list[dict]:
+    """Fitted trees as they were while they grew."""
+    cuts = np.zeros(trees.feature.shape, np.int64)
+    for i, e in enumerate(edges):
+        own = trees.feature == i
+        cuts[own] = np.searchsorted(e, trees.cut[own])
+    return [dict(zip(("feature", "bin", "value", "gain", "rows"), t)) for t in zip(trees.feature, cuts, trees.value, trees.gain, trees.rows)]
 
 
-def _unpacked(part: bytes) -> np.ndarray:
+def _packed(value: object) -> bytes:
+    """Compressed: most cells of a deep level, and most nodes of a deep tree, are empty."""
+    return zlib.compress(pickle.dumps(value), 1)
+
+
+def _unpacked(part: bytes) -> object:
     return pickle.loads(zlib.decompress(part))
 
 
-def _grow_on_blocks(stored: DataFrame, grow: Callable) -> list[dict]:
-    """Grow trees on many blocks: Spark adds up the sums of each level, and only their total reaches the
-    driver. Every tree is added to the blocks' margins once; they are checkpointed every few rounds."""
-    blocks = stored.rdd.map(lambda r: pickle.loads(r["block"])).persist(StorageLevel.MEMORY_AND_DISK)
+def _as_batch(value: object) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([_packed(value)], pa.binary())], ["packed"])
+
+
+def _fetched(trees: DataFrame) -> list[dict]:
+    return _unpacked(trees.toArrow().column("packed")[0].as_py())
+
+
+def _added_up(parts: Iterator[np.ndarray]) -> list[np.ndarray]:
+    """The sum of some arrays, or nothing if there are none."""
+    total = None
+    for part in parts:
+        total = part if total is None else total + part
+    return [] if total is None else [total]
+
+
+def _grow_on_blocks(stored: DataFrame, grow: Callable[[Total, ForEach, Callable[[list[dict]], None]], list[dict]]) -> list[dict]:
+    """Grow trees on many blocks. Every boosted tree is added to the blocks' margins once; they are checkpointed
+    every few rounds."""
+    blocks = stored.rdd.map(lambda r: _unpacked(r["packed"])).persist(StorageLevel.MEMORY_AND_DISK)
     older = None
 
     def total(sums: Callable[[Block], np.ndarray]) -> np.ndarray:
-        by_task = blocks.mapPartitions(lambda part: _added_up(map(sums, part)))
-        return _unpacked(by_task.repartition(1).mapPartitions(lambda parts: _added_up(map(_unpacked, parts))).first())
+        by_task = blocks.mapPartitions(lambda part: [_packed(x) for x in _added_up(map(sums, part))])
+        return _unpacked(by_task.repartition(1).mapPartitions(lambda parts: [_packed(x) for x in _added_up(map(_unpacked, parts))]).first())
+
+    def for_each(sums: Callable[[Block], np.ndarray], choose: Callable[[int, np.ndarray], dict]) -> list[dict]:
+        by_tree = blocks.mapPartitions(lambda part: [(i, _packed(own)) for x in _added_up(map(sums, part)) for i, own in enumerate(x)])
+        chosen = by_tree.groupByKey(blocks.getNumPartitions()).map(lambda t: (t[0], _packed(choose(t[0], *_added_up(map(_unpacked, t[1])))))).collect()
+        return [_unpacked(tree) for _, tree in sorted(chosen)]
 
     def advance(trees: list[dict]) -> None:
         nonlocal blocks, older
@@ -358,7 +445,7 @@ def _grow_on_blocks(stored: DataFrame, grow: Callable) -> list[dict]:
             blocks.checkpoint()
 
     try:
-        return grow(total, advance)
+        return grow(total, for_each, advance)
     finally:
         for each in (blocks, older):
             if each is not None:

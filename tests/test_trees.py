@@ -1,5 +1,7 @@
 """Trees against a plain search for splits, and the same trees for every layout of the rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -34,6 +36,25 @@ def test_many_blocks_grow_the_same_trees_as_one(spark, kind):
     assert one.probability(x)[(x[:, 0] > 0.5) & (x[:, 1] >= 2)].min() > np.median(one.probability(x))
 
 
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_boosting_goes_on_as_if_it_had_never_stopped(spark, blocks):
+    x, y = _rows()
+    for kind in ("shallow", "wide"):
+        s, options = replace(SETTINGS[kind], trees=4), {"block_rows": -(-len(x) // blocks)}
+        whole, start = _fitted(spark, x, y, s, **options), _fitted(spark, x, y, replace(s, trees=2), **options)
+        both = _fitted(spark, x, y, s, begin=start, **options)
+        assert (whole.feature == both.feature).all() and (whole.rows == both.rows).all() and (whole.value == both.value).all()
+
+
+def test_sums_of_a_forest_on_many_blocks_stay_off_the_driver(spark, monkeypatch):
+    x, y = _rows()
+    fetched, unpacked = [], trees._unpacked
+    monkeypatch.setattr(trees, "_unpacked", lambda part: fetched.append(len(part)) or unpacked(part))
+    _fitted(spark, x, y, replace(SETTINGS["forest"], trees=20, depth=6), block_rows=1000)
+    # One level's sums over bins are larger than all that the driver unpacks for a tree.
+    assert fetched and max(fetched) < 20_000
+
+
 def test_first_split_is_the_best_of_all(spark):
     x, y = _rows(400)
     x = np.round(x, 0)  # few values: each has a bin of its own
