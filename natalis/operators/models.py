@@ -20,7 +20,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -135,15 +135,20 @@ def _fit_logistic(train: DataFrame, pos: int, neg: int, s: ModelSettings, key: S
     return FittedModel(LOGISTIC, regression.fit(laid_out), scaling)
 
 
-def fit(name: str, train: DataFrame, settings: ModelSettings, key: Sequence[str]) -> FittedModel:
-    """Fit one classifier on ``train`` (columns features, label, plus ``key``)."""
+def fit(name: str, train: DataFrame, settings: ModelSettings, key: Sequence[str], rounds: int | None = None,
+        begin: FittedModel | None = None) -> FittedModel:
+    """Fit one classifier on ``train`` (columns features, label, plus ``key``).
+
+    Boosting ends after ``rounds``, if given, and goes on from ``begin``, fitted to the same rows."""
     if name not in MODEL_NAMES:
         raise ValueError(f"unknown model {name!r}; expected one of {MODEL_NAMES}")
     pos, neg = class_counts(train)
     if name == LOGISTIC:
         return _fit_logistic(train, pos, neg, settings, key)
-    return FittedModel(name, trees=fit_trees(train, key, pos, neg, settings.trees(name, pos, neg), features=vector_to_array("features"),
-                                             block_rows=settings.block_rows))
+    how = settings.trees(name, pos, neg)
+    return FittedModel(name, trees=fit_trees(train, key, pos, neg, how if rounds is None else replace(how, trees=rounds),
+                                             features=vector_to_array("features"), block_rows=settings.block_rows,
+                                             begin=begin and begin.trees))
 
 
 # ---------------------------------------------------------------- early stopping
@@ -180,14 +185,14 @@ def fit_until_no_gain(name: str, train: DataFrame, held_out: DataFrame, settings
     """Boost until the held-out PR area has not risen for ``patience`` rounds.
 
     Returns the held-out rows with their ``probability`` at the best round, and that round.
-    Every round is fitted once. Rounds are judged from the first on, some at a time, and those
-    after the end play no part.
+    Rounds are fitted and judged some at a time, each once, until the end is found.
     """
     limit = getattr(settings, ROUND_SETTING[name])
-    scored = staged_probabilities(fit(name, train, settings, key), held_out).checkpoint()
     values: list[float] = []
-    best = None
+    model = best = None
     while best is None:
+        model = fit(name, train, settings, key, min(limit, len(values) + 2 * settings.patience), model)
+        scored = staged_probabilities(model, held_out).checkpoint()
         step = F.slice("staged", len(values) + 1, 2 * settings.patience)
         by_round = scored.select("label", F.posexplode(step).alias("round", "score"))
         found = areas(pr_curve(by_round, ["round"], "label"), ["round"]).orderBy("round").collect()

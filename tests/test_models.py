@@ -87,6 +87,15 @@ def test_boosting_stops_after_rounds_without_gain(values, limit, want):
     assert mdl.stopping_round(values, 3, limit) == want
 
 
+def test_rounds_after_the_end_are_not_fitted(spark, monkeypatch):
+    settings = mdl.ModelSettings(patience=2, shallow_rounds=60)
+    rows, third = _frame(spark, signal=False).checkpoint(), F.crc32("caseid") % 3 == 0
+    fitted, fit_trees = [], mdl.fit_trees
+    monkeypatch.setattr(mdl, "fit_trees", lambda *args, **options: fitted.append(fit_trees(*args, **options)) or fitted[-1])
+    _, best = mdl.fit_until_no_gain(mdl.SHALLOW, rows.filter(~third), rows.filter(third), settings, ["caseid", "anio"])
+    assert best + settings.patience <= len(fitted[-1].feature) < min(60, best + 3 * settings.patience)
+
+
 def test_leaderboard_format_and_best(spark):
     from natalis.plans.modeling import leaderboard
     rows = [("A", f, 0.5, 0.1, 0.2, 0.9, 0.15, 0.6, 0.12350, 0.1) for f in range(2)] + \
