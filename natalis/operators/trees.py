@@ -3,7 +3,9 @@
 A level of a tree needs only one thing of the training rows: for each node, feature and bin the
 sum of their gradients. Rows lie in blocks, and these sums are added up over all blocks before
 the splits are chosen. A table of up to ``BLOCK_ROWS`` rows is one block, which a single task can
-grow all trees on. More rows lie in many blocks:
+grow all trees on. More rows often repeat the same few coded answers: then Spark counts, for every
+tree, how often its sample holds each distinct row, and tasks grow the trees on distinct rows with
+their counts. Where distinct rows are many, all rows lie in many blocks:
 
 * Boosted trees follow one another. Spark adds up the sums of every level, and their small total reaches the driver.
 * Forest trees grow side by side and deep. Each tree's sums are added up, and its splits chosen, on an executor.
@@ -20,16 +22,18 @@ import pickle
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel, TaskContext
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from natalis.operators.ranking import running_totals
 
 BLOCK_ROWS = 500_000
+DISTINCT_BYTES = 1 << 29  # memory for the distinct rows that a task grows trees on
 BINS = 64
 UNIT = 1 << 24
 ROUNDS_STORED = 25  # rounds between two checkpoints of a large table
@@ -108,6 +112,16 @@ def _mixed(key: np.ndarray, salt: int) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
+def _in_boosted_sample(key: np.ndarray, number: int, s: TreeSettings) -> np.ndarray:
+    """Which rows a boosted tree sees."""
+    return _mixed(key, s.seed + number) <= np.uint64(min(int(s.row_share * 2.0 ** 64), 2 ** 64 - 1))
+
+
+def _in_balanced_sample(key: np.ndarray, positive: np.ndarray, salt: int, limit: np.uint64) -> np.ndarray:
+    """Which rows a forest tree sees: all positives, and the negatives whose hash is at most the limit."""
+    return positive | (_mixed(key, salt) <= limit)
+
+
 @dataclass
 class Drawn:
     """The rows that a growing boosted tree sees, and the node that each has reached."""
@@ -117,6 +131,7 @@ class Drawn:
     curvature: np.ndarray
     bins: np.ndarray
     node: np.ndarray
+    times: np.ndarray | None = None
     level: int = 0
 
     def descend(self, tree: dict, level: int) -> np.ndarray:
@@ -134,21 +149,31 @@ def _next(tree: dict, node: np.ndarray, bins: np.ndarray) -> np.ndarray:
 
 
 class Block:
-    """Some training rows: binned features, label, hashed key and the boosted margin so far."""
+    """Some training rows: binned features, label, hashed key and the boosted margin so far.
 
-    def __init__(self, bins: np.ndarray, label: np.ndarray, key: np.ndarray):
-        self.bins, self.label, self.key = np.ascontiguousarray(bins.T), label.astype(bool), key
+    Distinct rows have no key; ``counts`` gives for each new tree how often its sample holds them."""
+
+    def __init__(self, bins: np.ndarray, label: np.ndarray, key: np.ndarray | None, counts: Iterator[np.ndarray] | None = None):
+        self.bins, self.label, self.key, self.counts = np.ascontiguousarray(bins.T), label.astype(bool), key, counts
         self.margin, self.done = np.zeros(len(bins)), 0
         self.drawn: Drawn | None = None  # the sample of the tree that is growing
 
     def _sample(self, number: int, s: TreeSettings, base: float) -> Drawn:
         """Rows that a boosted tree sees, their gradients and their curvatures: the same for all its levels."""
         if self.drawn is None or self.drawn.number != number:
-            rows = np.flatnonzero(_mixed(self.key, s.seed + number) <= np.uint64(min(int(s.row_share * 2.0 ** 64), 2 ** 64 - 1)))
+            times = None
+            if self.counts is None:
+                rows = np.flatnonzero(_in_boosted_sample(self.key, number, s))
+            else:
+                times = next(self.counts)
+                rows = np.flatnonzero(times)
+                times = times[rows].astype(float)
             chance = 1 / (1 + np.exp(-(base + self.margin[rows])))
             weight = np.where(self.label[rows], s.positive_weight, 1.0) * UNIT
-            self.drawn = Drawn(number, rows, np.rint(weight * (chance - self.label[rows])), np.rint(weight * chance * (1 - chance)),
-                               self.bins[:, rows], np.zeros(len(rows), np.int64))
+            gradient, curvature = np.rint(weight * (chance - self.label[rows])), np.rint(weight * chance * (1 - chance))
+            if times is not None:
+                gradient, curvature = gradient * times, curvature * times
+            self.drawn = Drawn(number, rows, gradient, curvature, self.bins[:, rows], np.zeros(len(rows), np.int64), times)
         return self.drawn
 
     def _nodes(self, tree: dict, rows: np.ndarray) -> np.ndarray:
@@ -177,10 +202,11 @@ class Block:
         node = own.descend(tree, level) - (2 ** level - 1)
         live = slice(None) if (node >= 0).all() else np.flatnonzero(node >= 0)
         first, gradient, curvature = node[live] * BINS, own.gradient[live], own.curvature[live]
+        times = None if own.times is None else own.times[live]
         out = np.empty((3, 2 ** level, len(features), BINS), np.int64)
         for i, feature in enumerate(features):
             cells = first + own.bins[feature][live]
-            for total, values in zip(out, (gradient, curvature, None)):
+            for total, values in zip(out, (gradient, curvature, times)):
                 total[:, i] = np.bincount(cells, values, 2 ** level * BINS).reshape(-1, BINS)
         return out
 
@@ -197,12 +223,14 @@ class Block:
         """For each tree, the negatives and positives of its sample by node of the level, drawn feature and bin."""
         out = []
         for tree, salt, limit, features in zip(trees, salts, limits, drawn):
-            rows = np.flatnonzero(self.label | (_mixed(self.key, salt) <= limit))
+            times = None if self.counts is None else next(self.counts)
+            rows = np.flatnonzero(_in_balanced_sample(self.key, self.label, salt, limit) if times is None else times)
             node = self._nodes(tree, rows) - (2 ** level - 1)
             rows, node = rows[node >= 0], node[node >= 0]
             own, k = features[node], features.shape[1]
             cells = ((node[:, None] * k + np.arange(k)) * BINS + self.bins[own, rows[:, None]]) * 2 + self.label[rows, None]
-            out.append(np.bincount(cells.ravel(), minlength=2 ** level * k * BINS * 2).reshape(2 ** level, k, BINS, 2))
+            each = None if times is None else np.repeat(times[rows], k)
+            out.append(np.bincount(cells.ravel(), each, 2 ** level * k * BINS * 2).reshape(2 ** level, k, BINS, 2))
         return np.array(out, np.int64)
 
 
@@ -286,34 +314,42 @@ def _boost(total: Total, advance: Callable[[list[dict]], None], n_features: int,
     return trees
 
 
+def _sample_limits(total: Total, salts: range, pos: int, neg: int) -> np.ndarray:
+    """The hash of the last negative that each forest tree draws, found eight bits at a time."""
+    limits, wanted = np.zeros(len(salts), np.uint64), np.full(len(salts), min(pos, neg))
+    for digit in range(8 if min(pos, neg) else 0):
+        counts = total(lambda block: block.digit_counts(salts, limits, digit)).cumsum(axis=1)
+        found = (counts < wanted[:, None]).sum(axis=1)
+        wanted = wanted - np.where(found, counts[np.arange(len(salts)), found - 1], 0)
+        limits = limits << np.uint64(8) | found.astype(np.uint64)
+    return limits
+
+
+def _side_by_side(for_each: ForEach, salts: range, limits: np.ndarray, n_features: int, s: TreeSettings) -> list[dict]:
+    """Grow some trees of a forest together, level by level."""
+    n_drawn, trees = max(1, int(math.sqrt(n_features))), [_empty(s.depth) for _ in salts]
+    for level in range(s.depth):
+        drawn = [np.random.default_rng((s.seed, salt, level)).random((2 ** level, n_features)).argsort(axis=1)[:, :n_drawn] for salt in salts]
+
+        def split(i: int, sums: np.ndarray) -> dict:
+            own = np.stack([sums[..., 1], sums.sum(axis=-1)])  # positives, rows
+            left, every = own.cumsum(axis=-1)[..., :-1], own.sum(axis=-1, keepdims=True)
+            right = every - left
+            allowed = (left[1] >= s.min_leaf) & (right[1] >= s.min_leaf)
+            squares = [x[0] ** 2 / np.maximum(x[1], 1) for x in (left, right, every)]
+            gain = np.where(allowed, 2 * (squares[0] + squares[1] - squares[2]), 0)  # Gini impurity times rows
+            _split(trees[i], level, left, every, gain, drawn[i], lambda x: x[0] / np.maximum(x[1], 1))
+            return trees[i]
+
+        trees = for_each(lambda block: block.class_sums(trees, salts, limits, level, drawn), split)
+    return trees
+
+
 def _balanced_forest(total: Total, for_each: ForEach, n_features: int, pos: int, neg: int, s: TreeSettings) -> list[dict]:
     grown: list[dict] = []
-    n_drawn = max(1, int(math.sqrt(n_features)))
     for start in range(0, s.trees, TREES_AT_ONCE):
         salts = range(s.seed + start, s.seed + min(start + TREES_AT_ONCE, s.trees))
-        trees = [_empty(s.depth) for _ in salts]
-        # The hash of the last negative that a tree draws, found eight bits at a time.
-        limits, wanted = np.zeros(len(trees), np.uint64), np.full(len(trees), min(pos, neg))
-        for digit in range(8 if wanted[0] else 0):
-            counts = total(lambda block: block.digit_counts(salts, limits, digit)).cumsum(axis=1)
-            found = (counts < wanted[:, None]).sum(axis=1)
-            wanted = wanted - np.where(found, counts[np.arange(len(trees)), found - 1], 0)
-            limits = limits << np.uint64(8) | found.astype(np.uint64)
-        for level in range(s.depth):
-            drawn = [np.random.default_rng((s.seed, salt, level)).random((2 ** level, n_features)).argsort(axis=1)[:, :n_drawn] for salt in salts]
-
-            def split(i: int, sums: np.ndarray) -> dict:
-                own = np.stack([sums[..., 1], sums.sum(axis=-1)])  # positives, rows
-                left, every = own.cumsum(axis=-1)[..., :-1], own.sum(axis=-1, keepdims=True)
-                right = every - left
-                allowed = (left[1] >= s.min_leaf) & (right[1] >= s.min_leaf)
-                squares = [x[0] ** 2 / np.maximum(x[1], 1) for x in (left, right, every)]
-                gain = np.where(allowed, 2 * (squares[0] + squares[1] - squares[2]), 0)  # Gini impurity times rows
-                _split(trees[i], level, left, every, gain, drawn[i], lambda x: x[0] / np.maximum(x[1], 1))
-                return trees[i]
-
-            trees = for_each(lambda block: block.class_sums(trees, salts, limits, level, drawn), split)
-        grown += trees
+        grown += _side_by_side(for_each, salts, _sample_limits(total, salts, pos, neg), n_features, s)
     return grown
 
 
@@ -346,13 +382,24 @@ def fit_trees(rows: DataFrame, key: Sequence[str], pos: int, neg: int, s: TreeSe
     known = [] if begin is None else _binned(begin, edges)
     base = 0.0 if s.forest else math.log(max(pos * s.positive_weight, 0.5) / max(neg, 0.5))
 
-    def block_of(batches: Iterator[pa.RecordBatch]) -> Block:
+    def binned_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         parts = [(np.zeros((0, len(edges)), np.uint8), np.zeros(0, np.int32), np.zeros(0, np.uint64))]
         for batch in batches:
             x = matrix(batch.column("features"))
             bins = np.stack([np.searchsorted(e, x[:, i]) for i, e in enumerate(edges)], axis=1).astype(np.uint8)
             parts.append((bins, batch.column("label").to_numpy(), batch.column("key").to_numpy().view(np.uint64)))
-        return Block(*map(np.concatenate, zip(*parts))).caught_up(known)
+        return map(np.concatenate, zip(*parts))
+
+    def block_of(batches: Iterator[pa.RecordBatch]) -> Block:
+        return Block(*binned_rows(batches)).caught_up(known)
+
+    def code_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins, label, key = binned_rows(iter([batch]))
+            code = np.column_stack([bins, label.astype(np.uint8)])
+            ends = np.arange(len(code) + 1, dtype=np.int32) * code.shape[1]
+            codes = pa.Array.from_buffers(pa.binary(), len(code), [None, pa.py_buffer(ends), pa.py_buffer(code.tobytes())])
+            yield pa.RecordBatch.from_arrays([codes, pa.array(key.view(np.int64))], ["code", "key"])
 
     def grow_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = block_of(batches)
@@ -371,11 +418,19 @@ def fit_trees(rows: DataFrame, key: Sequence[str], pos: int, neg: int, s: TreeSe
             yield _as_batch(block_of(own))
 
     narrow = rows.select(features.alias("features"), F.col(label).cast("int").alias("label"), F.xxhash64(*key).alias("key"))
-    blocks = -(-(pos + neg) // block_rows)
+    blocks, spread = -(-(pos + neg) // block_rows), 2 * rows.sparkSession.sparkContext.defaultParallelism
+    stored = narrow.repartition(min(blocks, spread)).mapInArrow(store_block, "packed binary")
     if blocks <= 1:
         trees = _fetched(narrow.coalesce(1).mapInArrow(grow_here, "packed binary"))
+    elif _few_are_distinct(coded := narrow.mapInArrow(code_rows, "code binary, key long"), pos + neg, len(edges)):
+        salts = range(s.seed, s.seed + s.trees)
+        limits = _grow_on_blocks(stored, lambda total, for_each, advance: _sample_limits(total, salts, pos, neg)) if s.forest else None
+        tasks = min(spread, s.trees) if s.forest else 1
+        # Equal rows meet in one part.
+        counted = coded.repartition(spread, "code").mapInArrow(
+            lambda batches: _count_equal(batches, len(edges) + 1, s, len(known), limits, tasks), "task int, tree int, part int, packed binary")
+        trees = _grow_on_counts(counted, tasks, len(edges), base, s, known)
     else:
-        stored = narrow.repartition(min(blocks, 2 * rows.sparkSession.sparkContext.defaultParallelism)).mapInArrow(store_block, "packed binary")
         trees = _grow_on_blocks(stored, lambda total, for_each, advance: (
             _balanced_forest(total, for_each, len(edges), pos, neg, s) if s.forest else _boost(total, advance, len(edges), base, s, known)))
     stacked = {c: np.stack([t[c] for t in trees]) for c in ("feature", "bin", "value", "gain", "rows")}
@@ -385,6 +440,58 @@ def fit_trees(rows: DataFrame, key: Sequence[str], pos: int, neg: int, s: TreeSe
     return Trees(stacked["feature"], padded[stacked["feature"], stacked["bin"]], stacked["value"], stacked["gain"], stacked["rows"], base, s.forest)
 
 
+def _few_are_distinct(coded: DataFrame, n: int, n_features: int) -> bool:
+    """Whether many rows are equal once binned, and the distinct ones fit into a task."""
+    distinct = coded.agg(F.approx_count_distinct("code")).first()[0]
+    return distinct <= 0.75 * n and distinct * (2 * n_features + 60) <= DISTINCT_BYTES
+
+
+def _count_equal(batches: Iterator[pa.RecordBatch], width: int, s: TreeSettings, first: int, limits: np.ndarray | None,
+                 tasks: int) -> Iterator[pa.RecordBatch]:
+    """The distinct rows of a part, for each task that grows trees (as tree -1), and how often every tree from
+    number ``first`` on has each of them in its sample. Trees that see all rows need no counts of their own."""
+    part = TaskContext.get().partitionId()
+
+    def found(task: int, tree: int, value: object) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*(pa.array([x], pa.int32()) for x in (task, tree, part)), pa.array([_packed(value)], pa.binary())],
+                                          ["task", "tree", "part", "packed"])
+
+    parts = [(b"".join(b.column("code").to_pylist()), b.column("key").to_numpy().view(np.uint64)) for b in batches if len(b)]
+    if not parts:
+        return
+    code, key = np.frombuffer(b"".join(p[0] for p in parts), f"V{width}"), np.concatenate([p[1] for p in parts])
+    codes, own, n = np.unique(code, return_inverse=True, return_counts=True)
+    distinct = np.frombuffer(codes.tobytes(), np.uint8).reshape(-1, width)
+    positive = distinct[own, -1].astype(bool)
+    for task in range(tasks):
+        yield found(task, -1, (distinct[:, :-1], distinct[:, -1], n))
+    for number in range(first, s.trees if s.forest or s.row_share < 1 else first):
+        drawn = _in_balanced_sample(key, positive, s.seed + number, limits[number]) if s.forest else _in_boosted_sample(key, number, s)
+        times = np.bincount(own[drawn], minlength=len(codes))
+        yield found(number * tasks // s.trees, number, times.astype(np.min_scalar_type(int(times.max()))))
+
+
+def _grow_on_counts(counted: DataFrame, tasks: int, n_features: int, base: float, s: TreeSettings, known: list[dict]) -> list[dict]:
+    """Grow trees on distinct rows: boosted ones in one task, those of a forest in several."""
+    def grow(rows: Iterator[Row]) -> Iterator[tuple[int, bytes]]:
+        for _, of_task in groupby(rows, lambda r: r["task"]):
+            by_tree = groupby(of_task, lambda r: r["tree"])
+            bins, label, n = map(np.concatenate, zip(*(_unpacked(r["packed"]) for r in next(by_tree)[1])))
+            samples = ((number, np.concatenate([_unpacked(r["packed"]) for r in parts])) for number, parts in by_tree)
+            if s.forest:
+                for number, times in samples:
+                    block = Block(bins, label, None, repeat(times))
+                    salts, limits = range(s.seed + number, s.seed + number + 1), np.zeros(1, np.uint64)
+                    tree, = _side_by_side(lambda f, choose: [choose(0, f(block)[0])], salts, limits, n_features, s)
+                    yield number, _packed(tree)
+            else:
+                block = Block(bins, label, None, (times for _, times in samples) if s.row_share < 1 else repeat(n)).caught_up(known)
+                yield from enumerate(map(_packed, _boost(lambda f: f(block), block.caught_up, n_features, base, s, known)))
+
+    grown = counted.repartition(tasks, "task").sortWithinPartitions("task", "tree", "part").rdd.mapPartitions(grow).collect()
+    return [_unpacked(tree) for _, tree in sorted(grown)]
+
+
 def _binned(trees: Trees, edges: list[np.ndarray]) -> list[dict]:
     """Fitted trees as they were while they grew."""
     cuts = np.zeros(trees.feature.shape, np.int64)

@@ -36,6 +36,22 @@ def test_many_blocks_grow_the_same_trees_as_one(spark, kind):
     assert one.probability(x)[(x[:, 0] > 0.5) & (x[:, 1] >= 2)].min() > np.median(one.probability(x))
 
 
+@pytest.mark.parametrize("kind", SETTINGS)
+def test_many_equal_rows_are_counted_and_grow_the_same_trees(spark, kind):
+    x, y = _rows()
+    x = np.round(x)  # coded answers: many rows are equal
+    one = _fitted(spark, x, y, SETTINGS[kind])
+    spark.sparkContext.setJobGroup(f"equal rows {kind}", "fit on many equal rows")
+    many = _fitted(spark, x, y, SETTINGS[kind], parts=6, block_rows=100)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(f"equal rows {kind}")
+    # Not a job or more for every level of every tree.
+    assert 0 < len(jobs) < 40
+    assert (one.feature == many.feature).all() and (one.rows == many.rows).all() and (one.value == many.value).all()
+    if kind != "forest":
+        start = one.first(3)
+        assert (_fitted(spark, x, y, SETTINGS[kind], parts=6, block_rows=100, begin=start).value == one.value).all()
+
+
 @pytest.mark.parametrize("blocks", [1, 3])
 def test_boosting_goes_on_as_if_it_had_never_stopped(spark, blocks):
     x, y = _rows()
