@@ -20,7 +20,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalis.operators.evaluation import areas, pr_curve
-from natalis.operators.trees import BLOCK_ROWS, Trees, TreeSettings, fit_trees, matrix
+from natalis.operators.trees import BLOCK_ROWS, Trees, TreeSettings, fit_trees, matrix, stopping_round
 
 LOGISTIC, FOREST, SHALLOW, WIDE = "Regresión Logística", "Balanced RF", "XGBoost", "LightGBM"
 MODEL_NAMES = [LOGISTIC, FOREST, SHALLOW, WIDE]
@@ -135,20 +135,19 @@ def _fit_logistic(train: DataFrame, pos: int, neg: int, s: ModelSettings, key: S
     return FittedModel(LOGISTIC, regression.fit(laid_out), scaling)
 
 
-def fit(name: str, train: DataFrame, settings: ModelSettings, key: Sequence[str], rounds: int | None = None,
-        begin: FittedModel | None = None) -> FittedModel:
+def fit(name: str, train: DataFrame, settings: ModelSettings, key: Sequence[str],
+        begin: FittedModel | None = None, held_out: DataFrame | None = None) -> FittedModel:
     """Fit one classifier on ``train`` (columns features, label, plus ``key``).
 
-    Boosting ends after ``rounds``, if given, and goes on from ``begin``, fitted to the same rows."""
+    Boosting goes on from ``begin``, if given, fitted to the same rows, and is judged by rows ``held_out``."""
     if name not in MODEL_NAMES:
         raise ValueError(f"unknown model {name!r}; expected one of {MODEL_NAMES}")
     pos, neg = class_counts(train)
     if name == LOGISTIC:
         return _fit_logistic(train, pos, neg, settings, key)
-    how = settings.trees(name, pos, neg)
-    return FittedModel(name, trees=fit_trees(train, key, pos, neg, how if rounds is None else replace(how, trees=rounds),
-                                             features=vector_to_array("features"), block_rows=settings.block_rows,
-                                             begin=begin and begin.trees))
+    return FittedModel(name, trees=fit_trees(train, key, pos, neg, settings.trees(name, pos, neg), features=vector_to_array("features"),
+                                             block_rows=settings.block_rows, begin=begin and begin.trees, held_out=held_out,
+                                             patience=settings.patience))
 
 
 # ---------------------------------------------------------------- early stopping
@@ -168,30 +167,21 @@ def staged_probabilities(model: FittedModel, df: DataFrame) -> DataFrame:
     return df.withColumn("staged", staged(vector_to_array("features"))).drop("features")
 
 
-def stopping_round(values: Sequence[float], patience: int, limit: int) -> int | None:
-    """The best round, counted from 1, when boosting ends after ``patience`` rounds without a
-    better value or at ``limit`` rounds; None when ``values`` end before that."""
-    best, at = -math.inf, 0
-    for i, value in enumerate(values, 1):
-        if value > best:
-            best, at = value, i
-        elif i - at >= patience:
-            return at
-    return at if len(values) >= limit else None
-
-
 def fit_until_no_gain(name: str, train: DataFrame, held_out: DataFrame, settings: ModelSettings,
                       key: Sequence[str]) -> tuple[DataFrame, int]:
     """Boost until the held-out PR area has not risen for ``patience`` rounds.
 
     Returns the held-out rows with their ``probability`` at the best round, and that round.
-    Rounds are fitted and judged some at a time, each once, until the end is found.
+    Where the trees were not judged while they grew, rounds are fitted and judged some at a time, each once.
     """
     limit = getattr(settings, ROUND_SETTING[name])
     values: list[float] = []
     model = best = None
     while best is None:
-        model = fit(name, train, settings, key, min(limit, len(values) + 2 * settings.patience), model)
+        model = fit(name, train, settings, key, model, held_out)
+        if model.trees.areas is not None:
+            best = stopping_round(model.trees.areas, settings.patience, len(model.trees.areas))
+            return FittedModel(name, trees=model.trees.first(max(best, 1))).transform(held_out).drop("features"), best
         scored = staged_probabilities(model, held_out).checkpoint()
         step = F.slice("staged", len(values) + 1, 2 * settings.patience)
         by_round = scored.select("label", F.posexplode(step).alias("round", "score"))

@@ -62,6 +62,28 @@ def test_boosting_goes_on_as_if_it_had_never_stopped(spark, blocks):
         assert (whole.feature == both.feature).all() and (whole.rows == both.rows).all() and (whole.value == both.value).all()
 
 
+@pytest.mark.parametrize("kind", ["shallow", "wide"])
+def test_held_out_rows_judge_trees_while_they_grow(spark, kind):
+    x, y = _rows()
+    x = np.round(x)
+    held = spark.createDataFrame([(r.tolist(), int(t)) for r, t in zip(x[:900], y[:900])], "features array<double>, label int")
+    whole = _fitted(spark, x[900:], y[900:], SETTINGS[kind])
+    score = whole.staged(x[:900])
+    want = []
+    for s in score.T:
+        cuts = np.unique(s)[::-1]
+        found, rows = np.array([[y[:900][s >= c].sum(), (s >= c).sum()] for c in cuts]).T
+        want.append((np.diff(found, prepend=0) * found / rows).sum() / y[:900].sum())
+    end = next((i for i in range(1, len(want) + 1) if i - 1 - int(np.argmax(np.round(want[:i], 12))) >= 3), len(want))
+    for options in ({}, {"parts": 6, "block_rows": 100}):
+        spark.sparkContext.setJobGroup(f"judged {kind} {options}", "fit with held-out rows")
+        judged = _fitted(spark, x[900:], y[900:], SETTINGS[kind], held_out=held, patience=3, **options)
+        # Rounds are judged where they grow, not by jobs of their own.
+        assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"judged {kind} {options}")) < 30
+        assert judged.areas == pytest.approx(want[:end], abs=1e-11)
+        assert (judged.value == whole.value[:end]).all()
+
+
 def test_sums_of_a_forest_on_many_blocks_stay_off_the_driver(spark, monkeypatch):
     x, y = _rows()
     fetched, unpacked = [], trees._unpacked
