@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from natalis.plans import modeling
 from natalis.plans.modeling import LABEL, apply_preparation, feature_columns, fit_preparation, stage, training_table_from_master
 
 COLUMNS = ("id_hogar string, id_miembro_hogar string, id_cuestionario_mujer string, id_nacimiento int, anio int, departamento string, "
@@ -37,6 +38,21 @@ def test_labels_split_and_no_leak(spark):
     assert all(v is not None for r in rows.values() for v in (r.departamento, r.total_hijos_nacidos))
 
 
+def test_rows_are_encoded_once_for_the_split(spark, monkeypatch):
+    master, encoded = _master(spark), spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        encoded.add(1)
+        return value
+
+    prepare = modeling.apply_preparation
+    monkeypatch.setattr(modeling, "apply_preparation", lambda *args: prepare(*args).withColumn(
+        "counted", counted.asNondeterministic()(F.col("total_hijos_nacidos").cast("double"))))
+    training_table_from_master(master, *fit_preparation(master)).collect()
+    assert encoded.value == 40
+
+
 def test_a_stage_is_built_once_and_never_half_there(spark, tmp_path):
     path = str(tmp_path / "stage")
 
